@@ -20,7 +20,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver bars over the bronze input."""
     return marts.stage_bars(read_input(spark, data_dir, "raw_ohlcv"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions import display, indicators
-from tickerlake.jobs import new_warehouse, read_input, silver
+from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.operators import aggregates, joins, quality, windows
 from tickerlake.plans import marts
 from tickerlake.sources import tables
@@ -13,17 +13,17 @@ from tickerlake.sources import tables
 
 def returns_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy returns mart over the input bars."""
-    return marts.daily_returns(silver(spark, data_dir))
+    return marts.daily_returns(silver_bars(spark, data_dir))
 
 
 def averages_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy averages mart over the input bars."""
-    return marts.moving_averages(silver(spark, data_dir))
+    return marts.moving_averages(silver_bars(spark, data_dir))
 
 
 def volatility_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy volatility mart over the input bars."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     return marts.volatility(bars, marts.moving_averages(bars))
 
 
@@ -80,7 +80,7 @@ def build_sector_perf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's close and the previous bar's close of its ticker."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     w = windows.series_window(bars)
     return bars.select("ticker", "trading_date", "close_price",
                        windows.prev_value("close_price", w).alias("prev_close"))
@@ -111,7 +111,7 @@ def filled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compounded_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running compounded return per ticker, as a fraction."""
-    r = marts.daily_returns(silver(spark, data_dir))
+    r = marts.daily_returns(silver_bars(spark, data_dir))
     w = windows.series_window(r)
     return r.select("ticker", "trading_date",
                     windows.running_compound("daily_return_pct", w).alias("compound"))
@@ -136,7 +136,7 @@ def level_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_return_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 7- and 30-row sample deviation of log returns, not annualized."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     w = windows.series_window(bars)
     df = bars.withColumn("daily_log_return", marts.log_return_col(w))
     return df.select("ticker", "trading_date",
@@ -146,7 +146,7 @@ def log_return_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annualized_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-row deviation of log returns scaled to a year."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     w = windows.series_window(bars)
     df = bars.withColumn("daily_log_return", marts.log_return_col(w))
     return df.select("ticker", "trading_date",
@@ -162,7 +162,7 @@ def flag_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percent_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns and close-to-mean ratios of each bar in percent."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     r = marts.daily_returns(bars).select("ticker", "trading_date", "daily_return_pct")
     a = marts.moving_averages(bars).select("ticker", "trading_date", "price_to_sma_30")
     joined = a.join(r, ["ticker", "trading_date"], "inner")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-from tickerlake.jobs import silver
+from tickerlake.jobs import silver_bars
 from tickerlake.jobs.gold import sector_perf_of
 from tickerlake.jobs.silver import most_traded_tickers
 from tickerlake.operators import filters, joins, ordering
@@ -13,7 +13,7 @@ from tickerlake.plans import marts, reports
 
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     averages = marts.moving_averages(bars)
     return marts.daily_returns(bars), averages, marts.volatility(bars, averages)
 
@@ -37,7 +37,7 @@ def same_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns rows on the table-wide latest date."""
-    returns = marts.daily_returns(silver(spark, data_dir))
+    returns = marts.daily_returns(silver_bars(spark, data_dir))
     return filters.latest_snapshot(returns).select("ticker", "trading_date", "close_price",
                                                    "daily_return_pct")
 
@@ -52,13 +52,13 @@ def volatility_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compounded_percent(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
     """Compounded percent return of ``tickers`` (every ticker by default)."""
-    returns = marts.daily_returns(silver(spark, data_dir))
+    returns = marts.daily_returns(silver_bars(spark, data_dir))
     return reports.cumulative_returns(returns, tickers)
 
 
 def price_and_means(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
     """One ticker's close and moving means by date; by default the most traded ticker."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     if ticker is None:
         ticker = most_traded_tickers(bars, 1)[0]
     return reports.price_vs_averages(marts.moving_averages(bars), ticker)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.functions import bars as bar_fns
-from tickerlake.jobs import new_warehouse, read_input, silver
+from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.operators import aggregates, filters, ordering, quality
 from tickerlake.sources import tables
 
 
 def stage_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage bronze into silver bars and publish them as the ``silver_bars`` view."""
-    silver(spark, data_dir).createOrReplaceTempView("silver_bars")
+    silver_bars(spark, data_dir).createOrReplaceTempView("silver_bars")
     return spark.table("silver_bars")
 
 
@@ -48,7 +48,7 @@ def most_traded_tickers(bars: DataFrame, k: int) -> list[str]:
 def chosen_bars(spark: SparkSession, data_dir: str,
                 tickers: Sequence[str] | None = None) -> DataFrame:
     """Bars of the given tickers; by default the ten most traded plus an absent name."""
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     if tickers is None:
         tickers = most_traded_tickers(bars, 10) + ["NOPE"]
     return filters.filter_tickers(bars, tickers)
@@ -56,22 +56,22 @@ def chosen_bars(spark: SparkSession, data_dir: str,
 
 def close_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar's ticker, date and close, ordered by ticker and date."""
-    return ordering.ordered_series(silver(spark, data_dir), ["ticker", "trading_date", "close_price"])
+    return ordering.ordered_series(silver_bars(spark, data_dir), ["ticker", "trading_date", "close_price"])
 
 
 def bars_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest date, distinct ticker count and sorted ticker list of the bars."""
-    return aggregates.dataset_summary(silver(spark, data_dir))
+    return aggregates.dataset_summary(silver_bars(spark, data_dir))
 
 
 def bars_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the required silver columns."""
-    return quality.check_not_null(silver(spark, data_dir), quality.NOT_NULL_COLUMNS["bars"])
+    return quality.check_not_null(silver_bars(spark, data_dir), quality.NOT_NULL_COLUMNS["bars"])
 
 
 def bars_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticker and date pairs held by two or more silver bars."""
-    return quality.check_unique_key(silver(spark, data_dir), ["ticker", "trading_date"])
+    return quality.check_unique_key(silver_bars(spark, data_dir), ["ticker", "trading_date"])
 
 
 def feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the table read back. Publishing again replaces the table.
     """
-    bars = silver(spark, data_dir)
+    bars = silver_bars(spark, data_dir)
     bars.createOrReplaceTempView("silver_bars")
     path = tables.layer_path(new_warehouse(spark), "silver", "bars")
     tables.write_table(spark.table("silver_bars"), path, "trading_date")

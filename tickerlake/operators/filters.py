@@ -53,6 +53,14 @@ def since(df: DataFrame, mark: dt.date | None, look_back_days: int,
     return df.where(F.col(date_col) >= date_offset(F.lit(mark), look_back_days))
 
 
+def high_water_mark_of(df: DataFrame, date_col: str = "trading_date") -> dt.date | None:
+    """Largest date of a frame as a driver-side scalar (None when empty).
+
+    Used as a literal in later filters, so those filters reach the scan.
+    """
+    return df.agg(F.max(date_col)).collect()[0][0]
+
+
 def latest_date(df: DataFrame, date_col: str = "trading_date") -> DataFrame:
     """One-row frame holding the table-wide latest date."""
     return df.agg(F.max(date_col).alias("_latest"))

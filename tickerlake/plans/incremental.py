@@ -51,7 +51,7 @@ def emit_start(spark: SparkSession, target: str, look_back_days: int,
     return mark - dt.timedelta(days=look_back_days)
 
 
-def _last_rows(df: DataFrame, n: int) -> DataFrame:
+def last_rows(df: DataFrame, n: int) -> DataFrame:
     """Each ticker's last ``n`` rows in series order.
 
     A ``row_number`` filter, which Spark limits per group before the
@@ -75,7 +75,7 @@ def warm_up(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:
     recent_start = emit_from - dt.timedelta(days=2 * n + 14)
     recent = bars.where((F.col("trading_date") >= F.lit(recent_start))
                         & (F.col("trading_date") < F.lit(emit_from)))
-    recent_last = _last_rows(recent, n)
+    recent_last = last_rows(recent, n)
     counts = recent_last.groupBy("ticker").agg(F.count(F.lit(1)).alias("_k"))
     touched = bars.where(F.col("trading_date") >= F.lit(emit_from)).select("ticker").distinct()
     short = (touched.join(counts, "ticker", "left")
@@ -88,7 +88,7 @@ def warm_up(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:
         older = older.where(F.col("ticker").isin([r[0] for r in names]))
     else:
         older = older.join(short, "ticker", "left_semi")
-    return _last_rows(recent_last.unionByName(older), n)
+    return last_rows(recent_last.unionByName(older), n)
 
 
 def _slice(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:

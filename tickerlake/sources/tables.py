@@ -23,7 +23,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tickerlake.functions.dates import month_key
 from tickerlake.session import path_exists, remove_own_path, scratch_path
@@ -63,14 +62,43 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df.select(*columns) if columns else df
 
 
+def month_path(path: str, month: str) -> str:
+    """Folder of one month of a table."""
+    return f"{path.rstrip('/')}/{PARTITION}={month}"
+
+
+def list_months(spark: SparkSession, path: str) -> list[str]:
+    """Month folders of a table, from one directory listing (no Spark job)."""
+    sc = spark.sparkContext
+    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{PARTITION}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(n[len(prefix):] for n in names
+                  if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__")
+
+
 def read_months(spark: SparkSession, path: str, months: Sequence[str],
                 schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the given months only: a partition filter, so other months are not listed or read."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(
-            list(schema.fields) + [T.StructField(PARTITION, T.StringType())]))
-    return reader.parquet(path).where(F.col(PARTITION).isin(list(months))).drop(PARTITION)
+    """Rows of the given months only.
+
+    Only those month folders are listed and read, so the cost does not grow
+    with the table's history.
+    """
+    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.StringType())]) \
+        if schema is not None else None
+    existing = set(list_months(spark, path))
+    paths = [month_path(path, m) for m in sorted(set(months)) if m in existing]
+    if not paths:
+        if full is None:
+            raise ValueError("no months to read and no schema given")
+        return spark.createDataFrame([], full).drop(PARTITION)
+    reader = spark.read.option("basePath", path)
+    if full is not None:
+        reader = reader.schema(full)
+    return reader.parquet(*paths).drop(PARTITION)
 
 
 def _clustered(df: DataFrame, date_col: str, cluster: Sequence[str]) -> DataFrame:
@@ -193,13 +221,18 @@ def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
 
 def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: Sequence[str],
                   keep_old: Callable[[DataFrame], DataFrame], date_col: str,
-                  schema: T.StructType | None = None, cluster: Sequence[str] = ("ticker",)) -> None:
+                  schema: T.StructType | None = None, cluster: Sequence[str] = ("ticker",),
+                  prestaged: bool = False) -> None:
     """Rewrite the given months as ``keep_old(old rows) + new_rows``.
 
     The general form of range replace: ``keep_old`` filters out the old rows
-    being replaced; ``new_rows`` must lie in ``months``.
+    being replaced; ``new_rows`` must lie in ``months``. ``prestaged`` says
+    ``new_rows`` is already a staged read-back, so it is not staged again.
     """
-    staged, staged_path = stage(new_rows, "replace")
+    if prestaged:
+        staged, staged_path = new_rows, None
+    else:
+        staged, staged_path = stage(new_rows, "replace")
     try:
         if table_exists(spark, path):
             old = read_months(spark, path, months, schema or staged.schema)
@@ -208,7 +241,8 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: S
             rows = staged
         replace_months(spark, path, rows, months, date_col, cluster)
     finally:
-        remove_own_path(spark, staged_path)
+        if staged_path:
+            remove_own_path(spark, staged_path)
 
 
 def replace_from(spark: SparkSession, path: str, new_rows: DataFrame, since: dt.date,
@@ -239,18 +273,14 @@ def replace_from(spark: SparkSession, path: str, new_rows: DataFrame, since: dt.
 def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
     """Latest date of a table, or None if it is missing or empty.
 
-    Finds the latest month from the partition column first, then reads only
-    that month.
+    Lists the month folders, then reads only the latest month (stepping back
+    over months left empty).
     """
-    if not table_exists(spark, path):
-        return None
-    try:
-        parts = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if PARTITION not in parts.columns:
-        return None
-    top = parts.agg(F.max(PARTITION)).collect()[0][0]
-    if top is None:
-        return None
-    return parts.where(F.col(PARTITION) == top).agg(F.max(date_col)).collect()[0][0]
+    for month in reversed(list_months(spark, path)):
+        files = spark.read.option("basePath", path).parquet(month_path(path, month))
+        if date_col not in files.columns:
+            continue
+        top = files.agg(F.max(date_col)).collect()[0][0]
+        if top is not None:
+            return top
+    return None
