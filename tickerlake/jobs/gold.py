@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 
 from tickerlake.functions import display, indicators
 from tickerlake.jobs import new_warehouse, read_input, silver_bars
@@ -112,7 +112,7 @@ def filled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def compounded_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running compounded return per ticker, as a fraction."""
     r = marts.daily_returns(silver_bars(spark, data_dir))
-    w = windows.series_window(r)
+    w = Window.partitionBy("ticker").orderBy(*windows.returns_order(r))
     return r.select("ticker", "trading_date",
                     windows.running_compound("daily_return_pct", w).alias("compound"))
 

@@ -22,6 +22,20 @@ def series_order(df: DataFrame, date_col: str = "trading_date") -> list[Column]:
     return [F.col(date_col).asc()] + ties
 
 
+def returns_order(df: DataFrame, date_col: str = "trading_date") -> list[Column]:
+    """Series order of returns rows, which no longer carry the adjusted close.
+
+    Rows equal in every remaining sort column are placed leader first: the
+    one whose previous close came from an earlier row (not from its tied
+    twin). Followers all carry a zero move, so any order among them gives
+    the same values.
+    """
+    order = series_order(df, date_col)
+    if "prev_close" in df.columns and "close_price" in df.columns:
+        order.append(F.col("prev_close").eqNullSafe(F.col("close_price")).asc())
+    return order
+
+
 def series_window(df: DataFrame, group: str = "ticker",
                   date_col: str = "trading_date") -> WindowSpec:
     """Window over one group's rows in series order."""

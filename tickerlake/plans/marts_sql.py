@@ -19,11 +19,14 @@ SERIES_ORDER_SQL = """PARTITION BY ticker ORDER BY trading_date, close_price NUL
     open_price NULLS FIRST, high_price NULLS FIRST, low_price NULLS FIRST,
     volume NULLS FIRST, adjusted_close_price NULLS FIRST"""
 
-RETURNS_MART_SQL = f"""
+# Bars numbered in series order once; every later window orders by that
+# number, so rows equal in every sort column keep one order throughout.
+RETURNS_BASE_SQL = f"""
 WITH bars AS ({SILVER_BARS_SQL}),
-lagged AS (SELECT *, lag(close_price) OVER ({SERIES_ORDER_SQL}) AS prev_close FROM bars)
-SELECT ticker, trading_date, open_price, high_price, low_price, close_price, volume,
-       prev_close,
+numbered AS (SELECT *, row_number() OVER ({SERIES_ORDER_SQL}) AS rn FROM bars),
+lagged AS (SELECT *, lag(close_price) OVER (PARTITION BY ticker ORDER BY rn) AS prev_close
+           FROM numbered)
+SELECT *,
        CAST(close_price - prev_close AS DECIMAL(19,4)) AS price_change,
        CASE WHEN prev_close <> 0
             THEN CAST(close_price - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) END
@@ -34,6 +37,12 @@ SELECT ticker, trading_date, open_price, high_price, low_price, close_price, vol
 FROM lagged
 """
 
+RETURNS_MART_SQL = f"""
+SELECT ticker, trading_date, open_price, high_price, low_price, close_price, volume,
+       prev_close, price_change, daily_return_pct, daily_log_return
+FROM ({RETURNS_BASE_SQL}) b
+"""
+
 AVERAGES_MART_SQL = f"""
 WITH bars AS ({SILVER_BARS_SQL}),
 sums AS (
@@ -55,13 +64,13 @@ FROM means
 """
 
 VOLATILITY_MART_SQL = f"""
-WITH r AS ({RETURNS_MART_SQL.replace("SELECT ticker, trading_date, open_price", "SELECT adjusted_close_price, ticker, trading_date, open_price", 1)}),
+WITH r AS ({RETURNS_BASE_SQL}),
 v AS (
   SELECT ticker, trading_date, close_price,
-         stddev_samp(daily_log_return) OVER ({SERIES_ORDER_SQL} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
-             * sqrt(252) AS annualized_volatility_30d,
-         stddev_samp(daily_log_return) OVER ({SERIES_ORDER_SQL} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-             * sqrt(252) AS annualized_volatility_7d
+         stddev_samp(daily_log_return) OVER (PARTITION BY ticker ORDER BY rn
+             ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252) AS annualized_volatility_30d,
+         stddev_samp(daily_log_return) OVER (PARTITION BY ticker ORDER BY rn
+             ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) * sqrt(252) AS annualized_volatility_7d
   FROM r),
 a AS ({AVERAGES_MART_SQL})
 SELECT v.ticker, v.trading_date, v.close_price, a.sma_7, a.sma_30,
@@ -115,10 +124,12 @@ FLAG_LABEL_SQL = _cols(VOLATILITY_MART_SQL, "ticker, trading_date, "
                        "CASE golden_cross_signal WHEN 1 THEN '✅ Yes' ELSE '—' END AS label")
 
 ROLLING_STDDEV_SQL = f"""
-WITH r AS ({RETURNS_MART_SQL.replace("SELECT ticker, trading_date, open_price", "SELECT adjusted_close_price, ticker, trading_date, open_price", 1)})
+WITH r AS ({RETURNS_BASE_SQL})
 SELECT ticker, trading_date,
-       stddev_samp(daily_log_return) OVER ({SERIES_ORDER_SQL} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sd_7,
-       stddev_samp(daily_log_return) OVER ({SERIES_ORDER_SQL} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sd_30
+       stddev_samp(daily_log_return) OVER (PARTITION BY ticker ORDER BY rn
+           ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS sd_7,
+       stddev_samp(daily_log_return) OVER (PARTITION BY ticker ORDER BY rn
+           ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS sd_30
 FROM r
 """
 ANNUALIZE_SQL = _cols(ROLLING_STDDEV_SQL, "ticker, trading_date, sd_30 * sqrt(252) AS annualized")

@@ -16,7 +16,7 @@ from tickerlake.functions.display import flag_label, ratio_to_percent, to_percen
 from tickerlake.operators.filters import filter_tickers, latest_date, latest_snapshot
 from tickerlake.operators.joins import join_snapshots
 from tickerlake.operators.ordering import ordered_series, sort_by_metric
-from tickerlake.operators.windows import running_compound, series_order
+from tickerlake.operators.windows import returns_order, running_compound
 
 
 def latest_signals(returns: DataFrame, averages: DataFrame, volatility: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def cumulative_returns(returns: DataFrame, tickers: Iterable[str] | str | None =
     The first row of each ticker is 0; a missing return counts as no move.
     """
     chosen = returns if tickers is None else filter_tickers(returns, tickers)
-    w = Window.partitionBy("ticker").orderBy(*series_order(chosen))
+    w = Window.partitionBy("ticker").orderBy(*returns_order(chosen))
     return chosen.select("ticker", "trading_date",
                          to_percent(running_compound("daily_return_pct", w)).alias("cumulative_return"))
 

@@ -1,7 +1,7 @@
 """Reference SQL of the reports, in DuckDB dialect, over the input tables."""
 
-from tickerlake.plans.marts_sql import (AVERAGES_MART_SQL, RETURNS_MART_SQL, SECTOR_MART_SQL,
-                                        SERIES_ORDER_SQL, VOLATILITY_MART_SQL)
+from tickerlake.plans.marts_sql import (AVERAGES_MART_SQL, RETURNS_BASE_SQL, RETURNS_MART_SQL,
+                                        SECTOR_MART_SQL, VOLATILITY_MART_SQL)
 
 _LATEST = f"(SELECT max(trading_date) FROM ({RETURNS_MART_SQL}) x)"
 
@@ -37,10 +37,9 @@ WHERE trading_date = {_LATEST}
 
 CUMULATIVE_RETURNS_SQL = f"""
 SELECT ticker, trading_date,
-       (product(1 + coalesce(daily_return_pct, 0.0)) OVER (
-          {SERIES_ORDER_SQL.replace("adjusted_close_price NULLS FIRST", "adj NULLS FIRST")}
+       (product(1 + coalesce(daily_return_pct, 0.0)) OVER (PARTITION BY ticker ORDER BY rn
           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1) * 100 AS cumulative_return
-FROM ({RETURNS_MART_SQL.replace("SELECT ticker, trading_date, open_price", "SELECT adjusted_close_price AS adj, ticker, trading_date, open_price", 1)}) r
+FROM ({RETURNS_BASE_SQL}) r
 """
 
 COMPOUND_SQL = f"""
