@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.schemas import SECTORS
 
 # CSV dialect of the seed: headered, RFC 4180 quoting (a quote inside a
-# field is doubled), UTF-8, fields may span lines.
+# field is doubled), UTF-8, fields may span lines, and white space kept as
+# given (a padded ticker must stay padded).
 CSV_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "header": "true",
     "quote": '"',
     "escape": '"',
