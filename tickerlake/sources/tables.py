@@ -149,27 +149,33 @@ def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: Sequ
     """Make ``rows`` the whole content of the given months of the table.
 
     ``rows`` must only hold dates of those months (it is staged, so it may be
-    derived from the table itself). Months of ``months`` that receive no
-    rows are overwritten empty.
+    derived from the table itself). The staged copy is already clustered and
+    split by month, so the swap is a plain file copy per month with no
+    further shuffle, and the months present are read from one directory
+    listing. Months of ``months`` that receive no rows are overwritten empty.
     """
     months = sorted(set(months))
     if not months:
         return
-    staged, staged_path = stage(rows.withColumn(PARTITION, month_key(date_col)), "rewrite")
+    staged_path = scratch_path(spark, "rewrite")
+    keys = [c for c in cluster if c in rows.columns]
+    (_clustered(rows, date_col, keys).write.mode("overwrite")
+     .partitionBy(PARTITION).parquet(staged_path))
     try:
-        present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
+        present = set(list_months(spark, staged_path))
         stray = present - set(months)
         if stray:
             raise ValueError(f"rows outside the months being replaced: {sorted(stray)[:5]}")
-        data = staged.drop(PARTITION)
         if present:
-            (_clustered(data, date_col, [c for c in cluster if c in data.columns])
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            staged = spark.read.schema(T.StructType(
+                list(rows.schema.fields) + [T.StructField(PARTITION, T.StringType())])) \
+                .parquet(staged_path)
+            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(PARTITION).parquet(path))
-        empty = spark.createDataFrame([], data.schema)
+        empty = spark.createDataFrame([], rows.schema)
         for month in months:
-            if month not in present and path_exists(spark, f"{path}/{PARTITION}={month}"):
-                empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={month}")
+            if month not in present and path_exists(spark, month_path(path, month)):
+                empty.write.mode("overwrite").parquet(month_path(path, month))
     finally:
         remove_own_path(spark, staged_path)
 
@@ -201,11 +207,16 @@ def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     """
     if date_col not in keys:
         raise ValueError("the date column must be part of the merge key")
-    staged, staged_path = stage(updates, "updates")
+    staged_path = scratch_path(spark, "updates")
+    updates.withColumn(PARTITION, month_key(date_col)).write.mode("overwrite") \
+        .partitionBy(PARTITION).parquet(staged_path)
     try:
+        staged = spark.read.schema(T.StructType(
+            list(updates.schema.fields) + [T.StructField(PARTITION, T.StringType())])) \
+            .parquet(staged_path).drop(PARTITION)
         if not allow_repeated_keys:
             assert_unique_keys(staged, keys)
-        months = months_of(staged, date_col)
+        months = list_months(spark, staged_path)
         if not months:
             return
         if table_exists(spark, path):
