@@ -114,3 +114,15 @@ def seed_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     path = tables.layer_path(new_warehouse(spark), "reference", "ticker_sectors")
     sectors.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def snapshot_dates_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed snapshot: its reload start, the two mart look-backs and its partition name."""
+    from tickerlake.functions.dates import date_offset, iso_date
+    snaps = landed_of(spark, data_dir).select("snapshot_date").distinct()
+    return snaps.select(
+        "snapshot_date",
+        date_offset(F.date_add("snapshot_date", 1), bronze.HISTORY_DAYS).alias("start_date"),
+        date_offset("snapshot_date", 1).alias("look_back_1"),
+        date_offset("snapshot_date", 30).alias("look_back_30"),
+        iso_date("snapshot_date").alias("partition"))
