@@ -26,6 +26,8 @@ ORDER = 3
 BAND_REACH = 3.0
 #: Interquartile range that a band has at least, so that many copies of one text don't close it.
 LEAST_SPREAD = 0.05
+#: Languages whose bands may be broadcast: at most a few megabytes.
+MAX_BROADCAST_BANDS = 10_000
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
@@ -237,6 +239,9 @@ def rate_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     bands = (measured.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"))
              .withColumn("reach", band_reach * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least_spread)))
              .select("lang", (F.col("q")[0] - F.col("reach")).alias("low"), (F.col("q")[1] + F.col("reach")).alias("high")))
+    # A band is broadcast to the documents while languages are few; else both sides meet by language.
+    if bands.count() <= MAX_BROADCAST_BANDS:
+        bands = F.broadcast(bands)
     return measured.join(bands, "lang", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed",
