@@ -23,15 +23,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlake.llm.shared import stored
+
 #: Different pages of a host that a template token must be on, at least.
 MIN_PAGES = 8
 #: And the share of the host's different pages.
 MIN_PAGE_SHARE = 0.9
 #: Tokens in a class of the template, at least.
 MIN_CLASS_TOKENS = 2
+#: Tokens of all templates together up to which they may be broadcast (8 bytes each).
+MAX_BROADCAST_TOKENS = 1_000_000
 
 #: Elements whose content is not text of the page.
 RAW = "script|style|noscript|template|textarea|svg|math|iframe|object|select|title"
@@ -131,7 +135,7 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n".join(x.text for x in ([x for x in slots if x.main] or slots))
 
 
-def deduce_templates(pages: DataFrame) -> DataFrame:
+def deduce_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Template tokens of each host, from columns ``host`` and ``html``.
 
     Pages with equal text count once, so that copies of a page don't make its
@@ -155,6 +159,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     vectors = (tokens.groupBy("host", "token")
                .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
                .where(F.col("pages") >= MIN_PAGES))
+    vectors = stored(spark, vectors, "vectors")
     sizes = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
     classes = (vectors.join(sizes, "host").where(F.col("pages") >= MIN_PAGE_SHARE * F.col("all_pages"))
                .groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
@@ -162,8 +167,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
-def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-                      html_col: str = "html") -> DataFrame:
+def extract_main_text(spark: SparkSession, pages: DataFrame, id_col: str = "page_id",
+                      url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page with its main text.
 
     Character references are decoded, white space within a block becomes one
@@ -177,7 +182,10 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     host = F.regexp_extract(F.lower(F.coalesce(F.col(url_col), F.lit(""))), r"^(?:[a-z][a-z0-9+.-]*:)?//([^/?#]*)", 1)
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         F.xxhash64(host).alias("host"))
-    templates = deduce_templates(rows.select("host", "html"))
+    templates = stored(spark, deduce_templates(spark, rows.select("host", "html")), "templates")
+    # Few templates go to the pages; else pages and templates meet by host.
+    if (templates.agg(F.sum(F.size("template") + 1)).first()[0] or 0) <= MAX_BROADCAST_TOKENS:
+        templates = F.broadcast(templates)
 
     def extract(htmls: pd.Series, found: pd.Series) -> pd.Series:
         known: dict[bytes, frozenset[int]] = {}

@@ -60,7 +60,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page with its main text."""
-    return page_templates.extract_main_text(read_input(spark, data_dir, "pages"))
+    return page_templates.extract_main_text(spark, read_input(spark, data_dir, "pages"))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
