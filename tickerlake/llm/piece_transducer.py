@@ -57,44 +57,89 @@ class PieceTransducer:
                        for p in spec.pieces]
         self._pairs: dict[tuple[str, str], bool] = {}
         self._words: dict[str, bytes] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Join neighbours, best score first and leftmost among equals, until none fit."""
-        parts = list(text)
+        self._known_edges: dict[str, tuple[list, list] | None] = {}
+
+    def _spines(self, piece: str) -> tuple[list, list] | None:
+        """What stands at the left and right edge of a piece while it is merged.
+
+        Merges take the best score first, and the leftmost among equals. Each
+        part comes with the scores of the merges that made and that absorbed
+        it. None if the piece's characters don't merge into it.
+        """
+        parts = list(piece)
+        made = [np.inf] * len(parts)
+        left, right = [], []
         while len(parts) > 1:
             joined = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
             best = max(joined)
             if best == -np.inf:
-                break
+                return None
             at = joined.index(best)
+            if at == 0:
+                left.append((parts[0], made[0], best))
+            if at == len(parts) - 2:
+                right.append((parts[-1], made[-1], best))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            made[at:at + 2] = [best]
+        last = (piece, made[0], -np.inf)
+        return [*left, last], [*right, last]
+
+    def _edges(self, piece: str) -> tuple[list, list] | None:
+        if piece not in self._known_edges:
+            self._known_edges[piece] = self._spines(piece)
+        return self._known_edges[piece]
 
     def _follows(self, left: str, right: str) -> bool:
-        """Whether the arc between two pieces has finite weight; from "", whether a text can begin so."""
-        key = (left, right)
-        if key not in self._pairs:
-            if len(self._pairs) >= PAIR_CACHE:
-                self._pairs.clear()
-            self._pairs[key] = self._merged(left + right) == ([left, right] if left else [right])
-        return self._pairs[key]
+        """Whether the arc between two pieces has finite weight; from "", whether a text can begin so.
+
+        The weight is infinite if a part at the end of the left piece and one
+        at the start of the right piece stood side by side and had a better
+        merge than those that absorbed them.
+        """
+        if len(self._pairs) >= PAIR_CACHE:
+            self._pairs.clear()
+        edges = self._edges(right)
+        free = edges is not None
+        if free and left:
+            for a, a_made, a_gone in self._edges(left)[1]:
+                for b, b_made, b_gone in edges[0]:
+                    score = self.scores.get(a + b)
+                    if (score is not None and a_made >= b_gone and b_made > a_gone
+                            and score > a_gone and score >= b_gone):
+                        free = False
+        self._pairs[left, right] = free
+        return free
 
     def shortest_path(self, word: str) -> list[str]:
-        """Pieces of the one path through a word's lattice that has finite weight."""
-        last = [""] * (len(word) + 1)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece = word[start:end]
-                if piece not in self.ids and end - start > 1:
-                    continue
-                if self._follows(last[start], piece):
-                    last[end] = piece
-                    break
-        path, end = [], len(word)
-        while end:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+        """Pieces of the one path through a word's lattice that has finite weight.
+
+        As no other path can be shorter, the search goes depth first, long
+        pieces first, and never enters a state twice that leads nowhere.
+        """
+        ids, pairs, size = self.ids, self._pairs, len(word)
+        path: list[str] = []
+        dead: set[tuple[int, str]] = set()
+        start, last, length = 0, "", min(size, self.longest)
+        while start < size:
+            while length:
+                piece = word[start:start + length]
+                if piece in ids or length == 1:
+                    free = pairs.get((last, piece))
+                    if free is None:
+                        free = self._follows(last, piece)
+                    if free and (start + length, piece) not in dead:
+                        break
+                length -= 1
+            if length:
+                path.append(piece)
+                start, last = start + length, piece
+                length = min(size - start, self.longest)
+            else:
+                dead.add((start, last))
+                length = len(path.pop())
+                start, last = start - length, path[-1] if path else ""
+                length -= 1
+        return path
 
     def _encode_word(self, word: str) -> bytes:
         out = array("i")
