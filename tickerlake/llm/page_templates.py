@@ -123,6 +123,7 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
         element = _Element(name, _token(str(outer.token), name, " ".join(sorted(names))), side,
                            outer.main or name in MAIN or "main" in names)
         tokens[element.token] += 1
+        tokens[-1 - element.token] += 1  # its end tag
         open_.append(element)
     close_block()
     return blocks, tokens
