@@ -52,9 +52,10 @@ def land_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the landed extracts again, snapshot by snapshot partition, and read back."""
+    """Land the landed extracts, rerun the landing, and read back: the rerun adds nothing."""
     root = f"{new_warehouse(spark)}/landing/bars"
-    landing.land_snapshot(landed_of(spark, data_dir), root)
+    for _ in range(2):
+        landing.land_snapshot(landed_of(spark, data_dir), root)
     return landing.read_snapshots(spark, root, LANDED_BARS)
 
 
@@ -108,6 +109,13 @@ def reload_all_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.read_bronze(spark, path).drop("loaded_at")
 
 
+def reload_all_landings_at_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net effect of the loader run over every landed snapshot, in one change."""
+    path = _bronze_copy(spark, data_dir)
+    bronze.load_bronze_range_net(spark, path, landed_of(spark, data_dir))
+    return bronze.read_bronze(spark, path).drop("loaded_at")
+
+
 def seed_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read the seed CSV and publish it as the ``reference.ticker_sectors`` table."""
     sectors = seed.read_sector_seed(spark, csv_path)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-
-from tickerlake.jobs import silver_bars
+from tickerlake.jobs import read_input, silver_bars
 from tickerlake.jobs.gold import sector_perf_of
 from tickerlake.jobs.silver import most_traded_tickers
 from tickerlake.operators import filters, joins, ordering
@@ -24,6 +24,19 @@ def signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_signals(returns, averages, volatility)
 
 
+def signals_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-day signals per ticker from the stored marts.
+
+    The date is looked up first, so that each scan gets it as a constant and
+    skips the row groups of other days.
+    """
+    returns, averages, volatility = (read_input(spark, data_dir, f"gold_{x}")
+                                     for x in ("returns", "averages", "volatility"))
+    day = returns.agg(F.max("trading_date")).first()[0]
+    return reports.latest_signals(*(x.where(F.col("trading_date") == F.lit(day).cast("date"))
+                                    for x in (returns, averages, volatility)))
+
+
 def same_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility, averages and returns rows of the latest date joined by ticker."""
     returns, averages, volatility = _marts(spark, data_dir)

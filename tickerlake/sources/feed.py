@@ -70,10 +70,15 @@ def wide_to_long(panel: DataFrame, tickers: Sequence[str] | None = None,
 
     One row per panel row and ticker whose struct is non-NULL, including
     rows whose fields are all NaN (now NULL). Nothing is dropped or
-    deduplicated. A requested ticker absent from the panel is skipped with a
+    deduplicated. A flat panel (the fields as top-level columns) is taken as
+    the bars of the one requested ticker. A requested ticker absent from the panel is skipped with a
     warning; if none is present this raises.
     """
     available = ticker_columns(panel)
+    if not available and all(src in panel.columns for src, _ in FEED_FIELDS):
+        if tickers is None or len(tickers) != 1:
+            raise ValueError("a flat panel holds one ticker, which must be named")
+        return conform_columns(panel, tickers[0], ids)
     requested = list(tickers) if tickers is not None else available
     present = [t for t in requested if t in available]
     for t in requested:

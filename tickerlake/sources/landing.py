@@ -89,11 +89,12 @@ def land_quote_panel(panel: DataFrame, root: str, tickers: Sequence[str] | None
     wide = wide_to_long(panel, tickers)
     kept = (wide.groupBy("request_id", "ticker")
             .agg(F.count_if(F.col("close").isNotNull()).alias("bars")))
-    per_request = kept.groupBy("request_id").agg(F.sum("bars").alias("bars"))
-    empty = per_request.where(F.col("bars") == 0).limit(20).collect()
-    if empty:
-        raise ValueError(f"requests without any bar: {[r[0] for r in empty]}")
-    for r in kept.where(F.col("bars") == 0).limit(1000).collect():
+    served = kept.where(F.col("bars") > 0).select("request_id").distinct()
+    empty = panel.select("request_id").distinct().join(served, "request_id", "left_anti")
+    if missing := empty.count():
+        raise ValueError(f"{missing} requests without any bar, among them "
+                         f"{[r[0] for r in empty.orderBy('request_id').limit(20).collect()]}")
+    for r in kept.where(F.col("bars") == 0).toLocalIterator():
         warnings.warn(f"request {r[0]}: ticker {r[1]!r} returned no bars", stacklevel=2)
     ends = panel.groupBy("request_id").agg(F.max("Date").alias(SNAPSHOT))
     bars = drop_missing_close(wide).join(broadcast_if_small(ends), "request_id")

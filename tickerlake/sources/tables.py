@@ -113,7 +113,8 @@ def write_table(df: DataFrame, path: str, date_col: str,
                 cluster: Sequence[str] = ("ticker",)) -> None:
     """Full build: replace the whole table with ``df``."""
     (_clustered(df, date_col, [c for c in cluster if c in df.columns])
-     .write.mode("overwrite").partitionBy(PARTITION).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(PARTITION).parquet(path))
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
@@ -203,7 +204,8 @@ def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     inserted; nothing else is deleted. Repeated update keys are refused and
     leave the table unchanged, unless ``allow_repeated_keys`` (used by mart
     refreshes, whose recomputed rows may repeat a key exactly as a full build
-    does). The date column must be one of the keys.
+    does). The date column must be one of the keys, and updates without a date
+    are refused.
     """
     if date_col not in keys:
         raise ValueError("the date column must be part of the merge key")
@@ -214,6 +216,8 @@ def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
         staged = spark.read.schema(T.StructType(
             list(updates.schema.fields) + [T.StructField(PARTITION, T.StringType())])) \
             .parquet(staged_path).drop(PARTITION)
+        if path_exists(spark, month_path(staged_path, "__HIVE_DEFAULT_PARTITION__")):
+            raise ValueError(f"updates without a {date_col} have no key to merge on")
         if not allow_repeated_keys:
             assert_unique_keys(staged, keys)
         months = list_months(spark, staged_path)
