@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from tickerlake.jobs import gold, read_input, reports
 from tickerlake.plans import marts
+from tickerlake.session import scratch_path
+from tickerlake.sources import tables
 
 
 def _plan(df) -> str:
@@ -31,3 +35,13 @@ def test_projection_reaches_the_scan(spark, sf0001):
     df = marts.stage_bars(read_input(spark, sf0001, "raw_ohlcv")).select("ticker", "close_price")
     plan = _plan(df)
     assert "ReadSchema: struct<ticker:string,date:date,close:decimal(18,4)>" in plan
+
+
+def test_dated_reads_open_no_older_month(spark):
+    rows = spark.createDataFrame([("A", dt.date(2024, m, 2)) for m in range(1, 7)] + [("A", None)],
+                                 "ticker string, trading_date date")
+    path = scratch_path(spark, "months")
+    tables.write_table(rows, path, "trading_date")
+    recent = tables.read_since(spark, path, dt.date(2024, 5, 20))
+    assert {f.split("month_key=")[1][:7] for f in recent.inputFiles()} == {"2024-05", "2024-06"}
+    assert tables.read_since(spark, path, dt.date(2025, 1, 1)).count() == 0

@@ -18,7 +18,7 @@ Two write modes:
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ GOLD = "gold"
 RETURNS_LOOK_BACK_DAYS = 1
 AVERAGES_LOOK_BACK_DAYS = 30
 SECTOR_LOOK_BACK_DAYS = 1
+#: Reads bars of the months from a date on, so that a refresh leaves older ones alone.
+ReadSince = Callable[[dt.date], DataFrame]
 # A short ticker list is pushed into the history scan as an IN filter; a
 # longer one is applied as a semi-join.
 SHORT_LIST_MAX = 10_000
@@ -63,21 +65,28 @@ def last_rows(df: DataFrame, n: int) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
 
 
-def warm_up(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:
+def _recent_start(emit_from: dt.date, n: int) -> dt.date:
+    """A date that usually has ``n`` sessions between it and ``emit_from``."""
+    return emit_from - dt.timedelta(days=2 * n + 14)
+
+
+def warm_up(bars: DataFrame, emit_from: dt.date, n: int, near: DataFrame | None = None) -> DataFrame:
     """Each ticker's last ``n`` bars dated before ``emit_from``.
 
     Looks in a recent window first (about ``n`` sessions of calendar days
     with slack); only tickers still short of ``n`` rows there are looked up
-    further back, by name, so the deep read is filtered to them.
+    further back, by name, so the deep read is filtered to them. ``near`` may
+    hold the bars from the recent window on, to spare a read of all months.
     """
+    near = bars if near is None else near
     if n <= 0:
         return bars.limit(0)
-    recent_start = emit_from - dt.timedelta(days=2 * n + 14)
-    recent = bars.where((F.col("trading_date") >= F.lit(recent_start))
+    recent_start = _recent_start(emit_from, n)
+    recent = near.where((F.col("trading_date") >= F.lit(recent_start))
                         & (F.col("trading_date") < F.lit(emit_from)))
     recent_last = last_rows(recent, n)
     counts = recent_last.groupBy("ticker").agg(F.count(F.lit(1)).alias("_k"))
-    touched = bars.where(F.col("trading_date") >= F.lit(emit_from)).select("ticker").distinct()
+    touched = near.where(F.col("trading_date") >= F.lit(emit_from)).select("ticker").distinct()
     short = (touched.join(counts, "ticker", "left")
              .where(F.coalesce(F.col("_k"), F.lit(0)) < n).select("ticker"))
     older = bars.where(F.col("trading_date") < F.lit(recent_start))
@@ -91,10 +100,11 @@ def warm_up(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:
     return last_rows(recent_last.unionByName(older), n)
 
 
-def _slice(bars: DataFrame, emit_from: dt.date, n: int) -> DataFrame:
+def _slice(bars: DataFrame, emit_from: dt.date, n: int, read_since: ReadSince | None = None) -> DataFrame:
     """Bars from ``emit_from`` on plus ``n`` warm-up bars per ticker."""
-    new = bars.where(F.col("trading_date") >= F.lit(emit_from))
-    return new.unionByName(warm_up(bars, emit_from, n))
+    near = bars if read_since is None else read_since(_recent_start(emit_from, n))
+    new = near.where(F.col("trading_date") >= F.lit(emit_from))
+    return new.unionByName(warm_up(bars, emit_from, n, near))
 
 
 def _write(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date | None,
@@ -112,13 +122,14 @@ def _write(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date
 
 def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
                     since: dt.date | None = None, mode: str = "merge",
-                    look_back_days: int = RETURNS_LOOK_BACK_DAYS) -> dt.date | None:
+                    look_back_days: int = RETURNS_LOOK_BACK_DAYS,
+                    read_since: ReadSince | None = None) -> dt.date | None:
     """Bring the returns mart up to date with ``bars``; returns ``emit_from``."""
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         _write(spark, target, marts.daily_returns(bars), None, (), mode, ("ticker",))
         return None
-    rows = marts.daily_returns(_slice(bars, emit_from, 1))
+    rows = marts.daily_returns(_slice(bars, emit_from, 1, read_since))
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -127,13 +138,14 @@ def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
 def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
                      since: dt.date | None = None, mode: str = "merge",
                      look_back_days: int = AVERAGES_LOOK_BACK_DAYS,
-                     windows: Sequence[int] = marts.DEFAULT_WINDOWS) -> dt.date | None:
+                     windows: Sequence[int] = marts.DEFAULT_WINDOWS,
+                     read_since: ReadSince | None = None) -> dt.date | None:
     """Bring the averages mart up to date, warming up ``max(windows) - 1`` rows."""
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         _write(spark, target, marts.moving_averages(bars, windows), None, (), mode, ("ticker",))
         return None
-    rows = marts.moving_averages(_slice(bars, emit_from, max(windows) - 1), windows)
+    rows = marts.moving_averages(_slice(bars, emit_from, max(windows) - 1, read_since), windows)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -141,7 +153,8 @@ def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
 
 def refresh_volatility(spark: SparkSession, bars: DataFrame, averages_path: str, target: str,
                        since: dt.date | None = None, mode: str = "merge",
-                       look_back_days: int = AVERAGES_LOOK_BACK_DAYS) -> dt.date | None:
+                       look_back_days: int = AVERAGES_LOOK_BACK_DAYS,
+                       read_since: ReadSince | None = None) -> dt.date | None:
     """Bring the volatility mart up to date; run after the averages refresh.
 
     Log returns are recomputed from bars in series order with 30 warm-up
@@ -149,14 +162,14 @@ def refresh_volatility(spark: SparkSession, bars: DataFrame, averages_path: str,
     then joined to the refreshed averages rows of the emitted dates.
     """
     emit_from = emit_start(spark, target, look_back_days, since)
-    averages = tables.read_table(spark, averages_path)
     if emit_from is None:
+        averages = tables.read_table(spark, averages_path)
         _write(spark, target, marts.volatility(bars, averages), None, (), mode, ("ticker",))
         return None
     window_rows = max(marts.DEFAULT_WINDOWS)
-    part = marts.with_volatility(_slice(bars, emit_from, window_rows))
+    part = marts.with_volatility(_slice(bars, emit_from, window_rows, read_since))
     part = part.where(F.col("trading_date") >= F.lit(emit_from))
-    recent_avg = averages.where(F.col("trading_date") >= F.lit(emit_from))
+    recent_avg = tables.read_since(spark, averages_path, emit_from).where(F.col("trading_date") >= F.lit(emit_from))
     rows = marts.volatility_from_parts(part, recent_avg)
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -170,11 +183,11 @@ def refresh_sectors(spark: SparkSession, returns_path: str, sectors: DataFrame,
     Sector groups are independent days, so no warm-up is needed.
     """
     emit_from = emit_start(spark, target, look_back_days, since)
-    returns = tables.read_table(spark, returns_path)
     if emit_from is None:
+        returns = tables.read_table(spark, returns_path)
         _write(spark, target, marts.sector_performance(returns, sectors), None, (), mode, ("sector",))
         return None
-    recent = returns.where(F.col("trading_date") >= F.lit(emit_from))
+    recent = tables.read_since(spark, returns_path, emit_from).where(F.col("trading_date") >= F.lit(emit_from))
     rows = marts.sector_performance(recent, sectors)
     _write(spark, target, rows, emit_from, ("sector", "trading_date"), mode, ("sector",))
     return emit_from

@@ -101,6 +101,15 @@ def read_months(spark: SparkSession, path: str, months: Sequence[str],
     return reader.parquet(*paths).drop(PARTITION)
 
 
+def read_since(spark: SparkSession, path: str, since: dt.date,
+               schema: T.StructType | None = None) -> DataFrame:
+    """Rows of the month of ``since`` and all later ones; earlier months are not even listed."""
+    months = [m for m in list_months(spark, path) if m >= f"{since:%Y-%m}"]
+    if not months and schema is None:
+        schema = read_table(spark, path).schema
+    return read_months(spark, path, months, schema)
+
+
 def _clustered(df: DataFrame, date_col: str, cluster: Sequence[str]) -> DataFrame:
     """Rows range-partitioned by month then cluster keys, so each task writes one
     or two months and files are sorted for min/max skipping."""
