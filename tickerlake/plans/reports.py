@@ -1,8 +1,8 @@
 """Reports over the gold marts, as lazy DataFrames.
 
-Latest-day reports keep only rows on one table-wide date (a semi-join to a
-one-row maximum), so with stored marts the date filter reaches the scan and
-only that month's partition is read.
+Latest-day reports keep only rows on one table-wide date, by a semi-join to a
+one-row maximum. Callers that hold stored marts can look the date up first and
+filter by it, so that scans skip other days.
 """
 
 from __future__ import annotations
