@@ -60,7 +60,7 @@ def test_range_replace_deletes_all_tickers_and_empties_months(spark):
         assert [(t, d, float(c)) for t, d, c in got] == [
             ("AAA", dt.date(2024, 1, 2), 1.0), ("AAA", dt.date(2024, 1, 3), 5.0),
             ("AAA", dt.date(2024, 3, 4), 4.0)]
-    assert tables.list_months(spark, path) == ["2024-01", "2024-02", "2024-03"]
+    assert tables.list_months(spark, path) == ["2024-01", "2024-03"]
     assert bronze.read_bronze(spark, path).where(F.col("date") >= dt.date(2024, 2, 1)) \
         .where(F.col("date") < dt.date(2024, 3, 1)).count() == 0
 

@@ -58,27 +58,68 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_made: set[str] = set()
+
+
+def new_folder(parent: str, purpose: str) -> str:
+    """The path of a fresh folder under ``parent``, which this run may remove again."""
+    path = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one use."""
-    return f"{checkpoint_root(spark)}/tickerlake/{purpose}-{uuid.uuid4().hex}"
+    return new_folder(f"{checkpoint_root(spark)}/tickerlake", purpose)
 
 
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created earlier in the same run.
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The cluster file system that holds a path, and the path as it knows it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(hpath)
 
-    Only called on paths returned by :func:`scratch_path`.
-    """
-    if "/tickerlake/" not in path:
+
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made through :func:`new_folder`; refuses any other."""
+    if path not in _made:
         raise ValueError(f"refusing to remove a path this run did not create: {path}")
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     fs.delete(hpath, True)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _locate(spark, path)
     return bool(fs.exists(hpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path, in order."""
+    fs, hpath = _locate(spark, path)
+    return sorted(x.getPath().getName() for x in fs.listStatus(hpath) if x.isDirectory())
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _locate(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def replace_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in one step: readers find the old text or the new one."""
+    sc = spark.sparkContext
+    fs, hpath = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    rename = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = sc._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    files.rename(draft, hpath, options)

@@ -1,23 +1,20 @@
-"""Parquet table storage with keyed upsert and range replace.
+"""Parquet tables whose every change is one switch.
 
-Every table is a Parquet folder partitioned by ``month_key`` (``yyyy-MM`` of
-its date column). Plain Parquet has no MERGE or DELETE, so a change rewrites
-only the months it touches:
+A table is a folder of row folders, each split by ``month_key`` (``yyyy-MM`` of
+the table's date column), and one small file, ``_live.json``, that names the
+row folders each month consists of. A change writes its new rows once, writes
+the old rows that stay in the touched months once, and then replaces that file.
+Until then readers see the old table and afterwards the new one, also when the
+writer stops half-way. Reads open only the months they ask for.
 
-1. the changed rows are staged (written) under the checkpoint folder, which
-   also cuts lineage to the table being replaced;
-2. surviving old rows of the touched months plus the new rows are staged;
-3. the staged months replace the table's months with dynamic partition
-   overwrite, and a touched month left without rows is overwritten empty.
-
-A failure before step 3 leaves the table untouched. Step 3 is not atomic
-across months: one writer at a time is assumed, and every operation here is
-safe to rerun with the same input.
+One writer at a time is assumed. Replaced rows stay on disk, as running readers
+may still need them; :func:`unused_folders` names what a clean-up may delete.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.dates import month_key
-from tickerlake.session import path_exists, remove_own_path, scratch_path
+from tickerlake.session import (list_folders, new_folder, path_exists, read_small_file, remove_own_path,
+                                replace_small_file, scratch_path)
 
 PARTITION = "month_key"
+LIVE = "_live.json"
+#: Stands for the month of rows without a date.
+UNDATED = "undated"
 
 
 class DuplicateKeyError(ValueError):
@@ -43,169 +44,155 @@ def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+# --- what a table consists of --------------------------------------------------
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists."""
-    return path_exists(spark, path)
+    """Whether a table was ever published at ``path``."""
+    return path_exists(spark, f"{path}/{LIVE}")
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table, whole or projected, without its storage partition column.
+def _live(spark: SparkSession, path: str) -> tuple[T.StructType, dict[str, list[str]]]:
+    """The table's schema, and the row folders of each month."""
+    held = json.loads(read_small_file(spark, f"{path}/{LIVE}"))
+    return T.StructType.fromJson(held["schema"]), held["months"]
 
-    With ``schema`` the read needs no inference and works on an empty table.
-    """
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(T.StructType(
-            list(schema.fields) + [T.StructField(PARTITION, T.StringType())]))
-    df = reader.parquet(path).drop(PARTITION)
-    return df.select(*columns) if columns else df
+
+def _publish(spark: SparkSession, path: str, schema: T.StructType, months: dict[str, list[str]]) -> None:
+    """The switch: from here on the table consists of ``months``."""
+    replace_small_file(spark, f"{path}/{LIVE}", json.dumps(
+        {"schema": schema.jsonValue(), "months": dict(sorted(months.items()))}, indent=1))
 
 
-def month_path(path: str, month: str) -> str:
-    """Folder of one month of a table."""
-    return f"{path.rstrip('/')}/{PARTITION}={month}"
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Row folders that no month of the table uses any more, or that a stopped writer left."""
+    used = {folder for folders in _live(spark, path)[1].values() for folder in folders}
+    return [f"{path}/{name}" for name in list_folders(spark, path) if name not in used]
 
 
 def list_months(spark: SparkSession, path: str) -> list[str]:
-    """Month folders of a table, from one directory listing (no Spark job)."""
-    sc = spark.sparkContext
-    hpath = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    prefix = f"{PARTITION}="
-    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-    return sorted(n[len(prefix):] for n in names
-                  if n.startswith(prefix) and n != f"{prefix}__HIVE_DEFAULT_PARTITION__")
+    """Months that hold rows, in order; no Spark job."""
+    return sorted(m for m in _live(spark, path)[1] if m != UNDATED) if table_exists(spark, path) else []
+
+
+def months_since(spark: SparkSession, path: str, since: dt.date) -> list[str]:
+    """The month of ``since`` and all later ones that hold rows."""
+    return [m for m in list_months(spark, path) if m >= f"{since:%Y-%m}"]
+
+
+# --- reads -----------------------------------------------------------------------
+
+def _rows_of(spark: SparkSession, path: str, schema: T.StructType, months: dict[str, list[str]]) -> DataFrame:
+    folders = [f"{path}/{folder}/{PARTITION}={month}" for month in sorted(months) for folder in months[month]]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """A table, whole or projected, as it stands now."""
+    df = _rows_of(spark, path, *_live(spark, path))
+    return df.select(*columns) if columns else df
+
+
+def read_months(spark: SparkSession, path: str, months: Sequence[str]) -> DataFrame:
+    """Rows of the given months; files of other months are not even listed."""
+    schema, live = _live(spark, path)
+    return _rows_of(spark, path, schema, {m: live[m] for m in set(months) & set(live)})
+
+
+def read_since(spark: SparkSession, path: str, since: dt.date) -> DataFrame:
+    """Rows of the month of ``since`` and all later ones."""
+    return read_months(spark, path, months_since(spark, path, since))
+
+
+def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
+    """Latest date of a table, or None if it is missing or empty; reads its last month only."""
+    months = list_months(spark, path)
+    return read_months(spark, path, months[-1:]).agg(F.max(date_col)).first()[0] if months else None
+
 
+# --- changes ---------------------------------------------------------------------
 
-def read_months(spark: SparkSession, path: str, months: Sequence[str],
-                schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the given months only.
+def _write_rows(df: DataFrame, path: str, date_col: str, cluster: Sequence[str]) -> tuple[str, list[str]]:
+    """Write rows to a folder of their own that no reader sees yet; returns its name and months.
 
-    Only those month folders are listed and read, so the cost does not grow
-    with the table's history.
+    The rebalance gives each month few files and splits months that are too
+    large for one task. Files are sorted for min/max skipping.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(PARTITION, T.StringType())]) \
-        if schema is not None else None
-    existing = set(list_months(spark, path))
-    paths = [month_path(path, m) for m in sorted(set(months)) if m in existing]
-    if not paths:
-        if full is None:
-            raise ValueError("no months to read and no schema given")
-        return spark.createDataFrame([], full).drop(PARTITION)
-    reader = spark.read.option("basePath", path)
-    if full is not None:
-        reader = reader.schema(full)
-    return reader.parquet(*paths).drop(PARTITION)
-
-
-def read_since(spark: SparkSession, path: str, since: dt.date,
-               schema: T.StructType | None = None) -> DataFrame:
-    """Rows of the month of ``since`` and all later ones; earlier months are not even listed."""
-    months = [m for m in list_months(spark, path) if m >= f"{since:%Y-%m}"]
-    if not months and schema is None:
-        schema = read_table(spark, path).schema
-    return read_months(spark, path, months, schema)
-
-
-def _clustered(df: DataFrame, date_col: str, cluster: Sequence[str]) -> DataFrame:
-    """Rows range-partitioned by month then cluster keys, so each task writes one
-    or two months and files are sorted for min/max skipping."""
-    keyed = df.withColumn(PARTITION, month_key(date_col))
-    return keyed.repartitionByRange(F.col(PARTITION), *[F.col(c) for c in cluster]) \
-        .sortWithinPartitions(PARTITION, *cluster)
-
-
-def write_table(df: DataFrame, path: str, date_col: str,
-                cluster: Sequence[str] = ("ticker",)) -> None:
-    """Full build: replace the whole table with ``df``."""
-    (_clustered(df, date_col, [c for c in cluster if c in df.columns])
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(PARTITION).parquet(path))
+    folder = new_folder(path, "rows")
+    keys = [c for c in cluster if c in df.columns]
+    (df.withColumn(PARTITION, F.coalesce(month_key(date_col), F.lit(UNDATED)))
+     .hint("rebalance", F.col(PARTITION)).sortWithinPartitions(PARTITION, *keys)
+     .write.partitionBy(PARTITION).parquet(folder))
+    prefix = f"{PARTITION}="
+    months = [n[len(prefix):] for n in list_folders(df.sparkSession, folder) if n.startswith(prefix)]
+    return folder.rsplit("/", 1)[1], months
+
+
+def _nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+
+
+def write_table(df: DataFrame, path: str, date_col: str, cluster: Sequence[str] = ("ticker",)) -> None:
+    """Full build: make ``df`` the whole table. It may be derived from the table itself."""
+    folder, months = _write_rows(df, path, date_col, cluster)
+    _publish(df.sparkSession, path, _nullable(df.schema), {m: [folder] for m in months})
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table if none exists; returns whether it was created."""
     if table_exists(spark, path):
         return False
-    empty = spark.createDataFrame([], T.StructType(
-        list(schema.fields) + [T.StructField(PARTITION, T.StringType())]))
-    empty.write.mode("overwrite").partitionBy(PARTITION).parquet(path)
+    _publish(spark, path, _nullable(schema), {})
     return True
 
 
-def append_rows(df: DataFrame, path: str, date_col: str) -> None:
+def append_rows(df: DataFrame, path: str, date_col: str, cluster: Sequence[str] = ("ticker",)) -> None:
     """Append rows to a table; nothing is replaced."""
-    df.withColumn(PARTITION, month_key(date_col)) \
-        .write.mode("append").partitionBy(PARTITION).parquet(path)
-
-
-def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
-    """Write ``df`` under the checkpoint folder and read it back.
-
-    The read-back has no lineage to its sources, so later steps may overwrite
-    those sources safely, and the staged rows are computed once.
-    """
     spark = df.sparkSession
-    path = scratch_path(spark, purpose)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
-
+    create_table(spark, path, df.schema)
+    schema, live = _live(spark, path)
+    folder, months = _write_rows(df.to(schema), path, date_col, cluster)
+    _publish(spark, path, schema, live | {m: [*live.get(m, []), folder] for m in months})
 
-def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: Sequence[str],
-                   date_col: str, cluster: Sequence[str] = ("ticker",)) -> None:
-    """Make ``rows`` the whole content of the given months of the table.
 
-    ``rows`` must only hold dates of those months (it is staged, so it may be
-    derived from the table itself). The staged copy is already clustered and
-    split by month, so the swap is a plain file copy per month with no
-    further shuffle, and the months present are read from one directory
-    listing. Months of ``months`` that receive no rows are overwritten empty.
+def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: Sequence[str],
+                  keep_old: Callable[[DataFrame, DataFrame], DataFrame], date_col: str,
+                  cluster: Sequence[str] = ("ticker",),
+                  check: Callable[[DataFrame, list[str]], None] | None = None) -> None:
+    """Add ``new_rows``, and keep of the old rows what ``keep_old(old, new)`` returns.
+
+    That goes for the old rows of ``months`` and of all months that get new
+    rows; other months stay as they are. ``check`` sees the new rows and their
+    months before anything takes effect, and may raise to refuse them.
     """
-    months = sorted(set(months))
-    if not months:
-        return
-    staged_path = scratch_path(spark, "rewrite")
-    keys = [c for c in cluster if c in rows.columns]
-    (_clustered(rows, date_col, keys).write.mode("overwrite")
-     .partitionBy(PARTITION).parquet(staged_path))
-    try:
-        present = set(list_months(spark, staged_path))
-        stray = present - set(months)
-        if stray:
-            raise ValueError(f"rows outside the months being replaced: {sorted(stray)[:5]}")
-        if present:
-            staged = spark.read.schema(T.StructType(
-                list(rows.schema.fields) + [T.StructField(PARTITION, T.StringType())])) \
-                .parquet(staged_path)
-            (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PARTITION).parquet(path))
-        empty = spark.createDataFrame([], rows.schema)
-        for month in months:
-            if month not in present and path_exists(spark, month_path(path, month)):
-                empty.write.mode("overwrite").parquet(month_path(path, month))
-    finally:
-        remove_own_path(spark, staged_path)
-
-
-def months_of(df: DataFrame, date_col: str) -> list[str]:
-    """Distinct months of a frame's dates (a small, calendar-bounded list)."""
-    return sorted(r[0] for r in df.select(month_key(date_col).alias("m")).distinct()
-                  .where(F.col("m").isNotNull()).collect())
+    create_table(spark, path, new_rows.schema)
+    schema, live = _live(spark, path)
+    folder, added = _write_rows(new_rows.to(schema), path, date_col, cluster)
+    new = _rows_of(spark, path, schema, {m: [folder] for m in added})
+    if check:
+        try:
+            check(new, added)
+        except Exception:
+            remove_own_path(spark, f"{path}/{folder}")
+            raise
+    touched = {m: live[m] for m in {*months, *added} & set(live)}
+    after = {m: folders for m, folders in live.items() if m not in touched} | {m: [folder] for m in added}
+    if touched:
+        kept, left = _write_rows(keep_old(_rows_of(spark, path, schema, touched), new), path, date_col, cluster)
+        after |= {m: [*after.get(m, []), kept] for m in left}
+    _publish(spark, path, schema, after)
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`DuplicateKeyError` if any key combination repeats."""
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).limit(5).collect()
-    if repeated:
-        raise DuplicateKeyError(f"updates repeat keys {keys}: {[tuple(r)[:-1] for r in repeated]}")
+    repeated = df.groupBy(*keys).count().where(F.col("count") > 1)
+    total, example = repeated.agg(F.count(F.lit(1)), F.min(F.struct(*keys))).first()
+    if total:
+        raise DuplicateKeyError(f"updates repeat {total} keys {list(keys)}, among them {tuple(example)}")
 
 
 def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str],
-                 date_col: str, schema: T.StructType | None = None,
-                 allow_repeated_keys: bool = False, cluster: Sequence[str] = ("ticker",)) -> None:
+                 date_col: str, allow_repeated_keys: bool = False,
+                 cluster: Sequence[str] = ("ticker",)) -> None:
     """Merge ``updates`` into the table on a composite key.
 
     Target rows whose key appears in the updates are replaced wholly by the
@@ -218,93 +205,30 @@ def merge_upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Seque
     """
     if date_col not in keys:
         raise ValueError("the date column must be part of the merge key")
-    staged_path = scratch_path(spark, "updates")
-    updates.withColumn(PARTITION, month_key(date_col)).write.mode("overwrite") \
-        .partitionBy(PARTITION).parquet(staged_path)
-    try:
-        staged = spark.read.schema(T.StructType(
-            list(updates.schema.fields) + [T.StructField(PARTITION, T.StringType())])) \
-            .parquet(staged_path).drop(PARTITION)
-        if path_exists(spark, month_path(staged_path, "__HIVE_DEFAULT_PARTITION__")):
+
+    def check(new: DataFrame, months: list[str]) -> None:
+        if UNDATED in months:
             raise ValueError(f"updates without a {date_col} have no key to merge on")
         if not allow_repeated_keys:
-            assert_unique_keys(staged, keys)
-        months = list_months(spark, staged_path)
-        if not months:
-            return
-        if table_exists(spark, path):
-            old = read_months(spark, path, months, schema or staged.schema)
-            kept = old.join(staged.select(*keys).distinct(), list(keys), "left_anti")
-            rows = kept.unionByName(staged.select(*old.columns))
-        else:
-            rows = staged
-        replace_months(spark, path, rows, months, date_col, cluster)
-    finally:
-        remove_own_path(spark, staged_path)
+            assert_unique_keys(new, keys)
 
-
-def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: Sequence[str],
-                  keep_old: Callable[[DataFrame], DataFrame], date_col: str,
-                  schema: T.StructType | None = None, cluster: Sequence[str] = ("ticker",),
-                  prestaged: bool = False) -> None:
-    """Rewrite the given months as ``keep_old(old rows) + new_rows``.
-
-    The general form of range replace: ``keep_old`` filters out the old rows
-    being replaced; ``new_rows`` must lie in ``months``. ``prestaged`` says
-    ``new_rows`` is already a staged read-back, so it is not staged again.
-    """
-    if prestaged:
-        staged, staged_path = new_rows, None
-    else:
-        staged, staged_path = stage(new_rows, "replace")
-    try:
-        if table_exists(spark, path):
-            old = read_months(spark, path, months, schema or staged.schema)
-            rows = keep_old(old).unionByName(staged.select(*old.columns))
-        else:
-            rows = staged
-        replace_months(spark, path, rows, months, date_col, cluster)
-    finally:
-        if staged_path:
-            remove_own_path(spark, staged_path)
+    replace_where(spark, path, updates, [], lambda old, new: old.join(new.select(*keys), list(keys), "left_anti"),
+                  date_col, cluster, check)
 
 
 def replace_from(spark: SparkSession, path: str, new_rows: DataFrame, since: dt.date,
-                 date_col: str, schema: T.StructType | None = None,
-                 cluster: Sequence[str] = ("ticker",)) -> None:
+                 date_col: str, cluster: Sequence[str] = ("ticker",)) -> None:
     """Replace every row dated on or after ``since`` with ``new_rows``.
 
     Unlike a merge this also removes old rows on or after ``since`` that the
     new rows no longer hold (for example after a reload dropped a bar).
     """
-    from tickerlake.functions.dates import months_between_dates
-    staged, staged_path = stage(new_rows.where(F.col(date_col) >= F.lit(since)), "replace")
-    try:
-        new_last = staged.agg(F.max(date_col)).collect()[0][0]
-        old_last = high_water_mark(spark, path, date_col)
-        last = max(d for d in (since, new_last, old_last) if d is not None)
-        months = months_between_dates(since, last + dt.timedelta(days=1))
-        if table_exists(spark, path):
-            old = read_months(spark, path, months, schema or staged.schema)
-            rows = old.where(F.col(date_col) < F.lit(since)).unionByName(staged.select(*old.columns))
-        else:
-            rows = staged
-        replace_months(spark, path, rows, months, date_col, cluster)
-    finally:
-        remove_own_path(spark, staged_path)
-
+    replace_where(spark, path, new_rows.where(F.col(date_col) >= F.lit(since)), months_since(spark, path, since),
+                  lambda old, _: old.where(F.col(date_col) < F.lit(since)), date_col, cluster)
 
-def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
-    """Latest date of a table, or None if it is missing or empty.
 
-    Lists the month folders, then reads only the latest month (stepping back
-    over months left empty).
-    """
-    for month in reversed(list_months(spark, path)):
-        files = spark.read.option("basePath", path).parquet(month_path(path, month))
-        if date_col not in files.columns:
-            continue
-        top = files.agg(F.max(date_col)).collect()[0][0]
-        if top is not None:
-            return top
-    return None
+def stage(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Write ``df`` under the checkpoint folder and read it back, so that it is computed once."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlake.functions.bars import normalize_ticker
-from tickerlake.functions.dates import months_between_dates
 from tickerlake.plans import incremental, marts
 from tickerlake.schemas import RAW
 from tickerlake.session import remove_own_path
@@ -74,18 +73,13 @@ def _replace_returns(spark: SparkSession, bars: DataFrame, aff: DataFrame,
     warm = incremental.last_rows(before, 1)
     rows = marts.daily_returns(new.unionByName(warm)).join(F.broadcast(aff), "ticker") \
         .where(F.col("trading_date") >= F.col("_since")).drop("_since")
-    last = max(d for d in (tables.high_water_mark(spark, returns_path, "trading_date"), first)
-               if d is not None)
-    latest_new = bars.agg(F.max("trading_date")).collect()[0][0]
-    last = max(last, latest_new or last)
-    months = months_between_dates(first, last + dt.timedelta(days=1))
-
-    def keep(old: DataFrame) -> DataFrame:
+    def keep(old: DataFrame, _new: DataFrame) -> DataFrame:
         tagged = old.join(F.broadcast(aff), "ticker", "left")
         return tagged.where(F.col("_since").isNull() | (F.col("trading_date") < F.col("_since"))) \
             .drop("_since")
 
-    tables.replace_where(spark, returns_path, rows, months, keep, "trading_date")
+    tables.replace_where(spark, returns_path, rows, tables.months_since(spark, returns_path, first), keep,
+                         "trading_date")
     return first
 
 
