@@ -33,9 +33,6 @@ AVERAGES_LOOK_BACK_DAYS = 30
 SECTOR_LOOK_BACK_DAYS = 1
 #: Reads bars of the months from a date on, so that a refresh leaves older ones alone.
 ReadSince = Callable[[dt.date], DataFrame]
-# A short ticker list is pushed into the history scan as an IN filter; a
-# longer one is applied as a semi-join.
-SHORT_LIST_MAX = 10_000
 
 
 def emit_start(spark: SparkSession, target: str, look_back_days: int,
@@ -74,9 +71,9 @@ def warm_up(bars: DataFrame, emit_from: dt.date, n: int, near: DataFrame | None
     """Each ticker's last ``n`` bars dated before ``emit_from``.
 
     Looks in a recent window first (about ``n`` sessions of calendar days
-    with slack); only tickers still short of ``n`` rows there are looked up
-    further back, by name, so the deep read is filtered to them. ``near`` may
-    hold the bars from the recent window on, to spare a read of all months.
+    with slack); older months are read only if a ticker is still short of
+    ``n`` rows there, and then only for such tickers. ``near`` may hold the
+    bars from the recent window on, to spare a read of all months.
     """
     near = bars if near is None else near
     if n <= 0:
@@ -90,17 +87,13 @@ def warm_up(bars: DataFrame, emit_from: dt.date, n: int, near: DataFrame | None
     short = (touched.join(counts, "ticker", "left")
              .where(F.coalesce(F.col("_k"), F.lit(0)) < n).select("ticker"))
     older = bars.where(F.col("trading_date") < F.lit(recent_start))
-    names = short.limit(SHORT_LIST_MAX + 1).collect()
-    if not names:
+    if short.isEmpty():
         return recent_last
-    if len(names) <= SHORT_LIST_MAX:
-        older = older.where(F.col("ticker").isin([r[0] for r in names]))
-    else:
-        older = older.join(short, "ticker", "left_semi")
+    older = older.join(short, "ticker", "left_semi")
     return last_rows(recent_last.unionByName(older), n)
 
 
-def _slice(bars: DataFrame, emit_from: dt.date, n: int, read_since: ReadSince | None = None) -> DataFrame:
+def recent_bars(bars: DataFrame, emit_from: dt.date, n: int, read_since: ReadSince | None = None) -> DataFrame:
     """Bars from ``emit_from`` on plus ``n`` warm-up bars per ticker."""
     near = bars if read_since is None else read_since(_recent_start(emit_from, n))
     new = near.where(F.col("trading_date") >= F.lit(emit_from))
@@ -123,13 +116,17 @@ def _write(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date
 def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
                     since: dt.date | None = None, mode: str = "merge",
                     look_back_days: int = RETURNS_LOOK_BACK_DAYS,
-                    read_since: ReadSince | None = None) -> dt.date | None:
-    """Bring the returns mart up to date with ``bars``; returns ``emit_from``."""
+                    recent: DataFrame | None = None) -> dt.date | None:
+    """Bring the returns mart up to date with ``bars``; returns ``emit_from``.
+
+    ``recent`` may hold what :func:`recent_bars` returns for the same or an
+    earlier date and at least as many warm-up bars, so that refreshes share it.
+    """
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         _write(spark, target, marts.daily_returns(bars), None, (), mode, ("ticker",))
         return None
-    rows = marts.daily_returns(_slice(bars, emit_from, 1, read_since))
+    rows = marts.daily_returns(recent or recent_bars(bars, emit_from, 1))
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -139,13 +136,13 @@ def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
                      since: dt.date | None = None, mode: str = "merge",
                      look_back_days: int = AVERAGES_LOOK_BACK_DAYS,
                      windows: Sequence[int] = marts.DEFAULT_WINDOWS,
-                     read_since: ReadSince | None = None) -> dt.date | None:
+                     recent: DataFrame | None = None) -> dt.date | None:
     """Bring the averages mart up to date, warming up ``max(windows) - 1`` rows."""
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         _write(spark, target, marts.moving_averages(bars, windows), None, (), mode, ("ticker",))
         return None
-    rows = marts.moving_averages(_slice(bars, emit_from, max(windows) - 1, read_since), windows)
+    rows = marts.moving_averages(recent or recent_bars(bars, emit_from, max(windows) - 1), windows)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -154,7 +151,7 @@ def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
 def refresh_volatility(spark: SparkSession, bars: DataFrame, averages_path: str, target: str,
                        since: dt.date | None = None, mode: str = "merge",
                        look_back_days: int = AVERAGES_LOOK_BACK_DAYS,
-                       read_since: ReadSince | None = None) -> dt.date | None:
+                       recent: DataFrame | None = None) -> dt.date | None:
     """Bring the volatility mart up to date; run after the averages refresh.
 
     Log returns are recomputed from bars in series order with 30 warm-up
@@ -167,7 +164,7 @@ def refresh_volatility(spark: SparkSession, bars: DataFrame, averages_path: str,
         _write(spark, target, marts.volatility(bars, averages), None, (), mode, ("ticker",))
         return None
     window_rows = max(marts.DEFAULT_WINDOWS)
-    part = marts.with_volatility(_slice(bars, emit_from, window_rows, read_since))
+    part = marts.with_volatility(recent or recent_bars(bars, emit_from, window_rows))
     part = part.where(F.col("trading_date") >= F.lit(emit_from))
     recent_avg = tables.read_since(spark, averages_path, emit_from).where(F.col("trading_date") >= F.lit(emit_from))
     rows = marts.volatility_from_parts(part, recent_avg)
@@ -193,5 +190,5 @@ def refresh_sectors(spark: SparkSession, returns_path: str, sectors: DataFrame,
     return emit_from
 
 
-__all__ = ["emit_start", "refresh_averages", "refresh_returns", "refresh_sectors",
+__all__ = ["emit_start", "recent_bars", "refresh_averages", "refresh_returns", "refresh_sectors",
            "refresh_volatility", "warm_up"]
