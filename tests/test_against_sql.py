@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tickerlake.jobs import gold, reports, silver
-from tickerlake.plans import marts_sql, reports_sql
+from tickerlake.plans import marts_sql, reports_sql, studies_sql, upkeep_sql
 
 CASES = [
     (silver.stage_silver, marts_sql.SILVER_BARS_SQL),
@@ -25,6 +25,11 @@ CASES = [
     (reports.compounded_percent, reports_sql.CUMULATIVE_RETURNS_SQL),
     (reports.sector_index_paths, reports_sql.SECTOR_PATHS_SQL),
     (reports.sector_breadth_today, reports_sql.SECTOR_BREADTH_TODAY_SQL),
+    (reports.drawdowns, studies_sql.WORST_DRAWDOWNS_SQL),
+    (reports.signal_backtest, studies_sql.CROSS_BACKTEST_SQL),
+    (reports.weekly_and_monthly_bars, studies_sql.PERIOD_BARS_SQL),
+    (silver.landing_reconciled, upkeep_sql.RECONCILE_SQL),
+    (silver.repair_bars, upkeep_sql.REPAIRED_BARS_SQL),
 ]
 
 
@@ -49,7 +54,7 @@ def _bag(rows):
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for t in ("raw_ohlcv", "ticker_sectors"):
+    for t in ("raw_ohlcv", "ticker_sectors", "landed_bars"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
     return con
 

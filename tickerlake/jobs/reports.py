@@ -9,7 +9,7 @@ from tickerlake.jobs import read_input, silver_bars
 from tickerlake.jobs.gold import sector_perf_of
 from tickerlake.jobs.silver import most_traded_tickers
 from tickerlake.operators import filters, joins, ordering
-from tickerlake.plans import marts, reports
+from tickerlake.plans import marts, reports, studies
 
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -93,3 +93,16 @@ def sector_breadth_today(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_sector_breadth(sector_perf_of(spark, data_dir))
 
 
+def drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's deepest fall from a peak, with its dates."""
+    return studies.worst_drawdowns(silver_bars(spark, data_dir))
+
+
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of following the moving-average signal and of plain holding."""
+    return studies.backtest_cross_signal(silver_bars(spark, data_dir))
+
+
+def weekly_and_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars per week and per month."""
+    return studies.period_bars(silver_bars(spark, data_dir))

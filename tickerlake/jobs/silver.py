@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions import bars as bar_fns
 from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.operators import aggregates, filters, ordering, quality
+from tickerlake.plans import marts, upkeep
+from tickerlake.schemas import RAW_COLUMNS
 from tickerlake.sources import tables
 
 
@@ -89,3 +91,26 @@ def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tables.layer_path(new_warehouse(spark), "silver", "bars")
     tables.write_table(spark.table("silver_bars"), path, "trading_date")
     return tables.read_table(spark, path)
+
+
+def landing_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, on how many dates the landed extracts and bronze agree."""
+    return upkeep.reconcile(read_input(spark, data_dir, "landed_bars"), read_input(spark, data_dir, "raw_ohlcv"))
+
+
+def repair_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one complete bar per ticker and date, and all other rows to a quarantine.
+
+    Returns the repaired bars once they have passed the not-null and unique-key checks.
+    """
+    repaired, quarantine = upkeep.split_repaired(read_input(spark, data_dir, "raw_ohlcv"))
+    warehouse = new_warehouse(spark)
+    path = tables.layer_path(warehouse, "bronze", "repaired")
+    tables.write_table(repaired, path, "date")
+    tables.write_table(quarantine, tables.layer_path(warehouse, "bronze", "quarantine"), "date")
+    kept = tables.read_table(spark, path)
+    bars = marts.stage_bars(kept)
+    failed = quality.quality_report({"bars": bars}).where("not passed").collect()
+    if failed:
+        raise ValueError(f"repaired bars fail {[(r['check'], r['failures']) for r in failed]}")
+    return kept.select(*[F.col(a).alias(b) for a, b in zip(RAW_COLUMNS, bars.columns)], "loaded_at")
