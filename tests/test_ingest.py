@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import warnings
 
 import pytest
@@ -11,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerlake.functions.bars import cast_bar_types, normalize_ticker
+from tickerlake.jobs import silver
+from tickerlake.operators.filters import drop_missing_close
 from tickerlake.plans import marts
 from tickerlake.schemas import LANDED_BARS
 from tickerlake.session import scratch_path
@@ -36,7 +37,7 @@ def test_wide_to_long_keeps_nan_rows_as_nulls(spark):
     assert long.count() == 4
     bad = long.where((F.col("ticker") == "BBB") & (F.col("date") == dt.date(2024, 1, 2))).first()
     assert bad.close is None and bad.open is None and bad.high == 3.0
-    assert feed.drop_missing_close(long).count() if hasattr(feed, "drop_missing_close") else True
+    assert drop_missing_close(long).count() == 3
 
 
 def test_conform_and_union_match_wide_to_long(spark):
@@ -72,6 +73,52 @@ def test_land_quote_panel_twice_replaces(spark):
     assert {r[0] for r in out.select("snapshot_date").distinct().collect()} == {dt.date(2024, 1, 3)}
 
 
+FLAT = "download_id long, Date date, " + ", ".join(
+    f"`{x}` double" for x in ("Open", "High", "Low", "Close", "Adj Close", "Volume"))
+
+
+def test_downloads_of_one_date_land_side_by_side(spark):
+    root, day = scratch_path(spark, "t-flat"), dt.date(2024, 1, 3)
+    requests = spark.createDataFrame(
+        [(1, 7, "AAA", day), (2, 7, "BBB", day), (3, 8, "AAA", day), (4, 8, "CCC", day)],
+        "download_id long, request_id long, ticker string, snapshot_date date")
+
+    def land(*bars):
+        ids = [b[0] for b in bars]
+        landing.land_flat_downloads(spark.createDataFrame([(i, day, 1.0, NAN, 1.0, c, 1.0, 5.0) for i, c in bars], FLAT),
+                                    requests.where(F.col("download_id").isin(ids)), root)
+        return sorted((r.request_id, r.ticker, r.close, r.high) for r in
+                      landing.read_snapshots(spark, root, landing.QUOTE_SNAPSHOT_SCHEMA).collect())
+
+    with pytest.warns(UserWarning, match="'CCC' returned no bars"):
+        assert land((1, 1.0), (2, 2.0), (4, NAN)) == [(7, "AAA", 1.0, None), (7, "BBB", 2.0, None)]
+    assert land((3, 3.0)) == [(7, "AAA", 1.0, None), (7, "BBB", 2.0, None), (8, "AAA", 3.0, None)]
+    assert land((1, 4.0)) == [(7, "AAA", 4.0, None), (7, "BBB", 2.0, None), (8, "AAA", 3.0, None)]
+
+
+def test_requests_of_one_date_land_side_by_side(spark):
+    root, panel = scratch_path(spark, "t-land"), _panel(spark)
+    for request in (1, 2):
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            landing.land_quote_panel(panel.withColumn("request_id", F.lit(request)), root)
+    out = landing.read_snapshots(spark, root, landing.QUOTE_SNAPSHOT_SCHEMA).groupBy("request_id").count()
+    assert sorted(map(tuple, out.collect())) == [(1, 3), (2, 3)]
+
+
+def test_silver_view_shows_bronze_as_it_is(spark):
+    from tickerlake.schemas import RAW
+    root = scratch_path(spark, "t-view")
+    for n, ticker in enumerate([" aaa", "bbb", None], 1):
+        spark.createDataFrame([(ticker, dt.date(2024, 1, n)) + (None,) * 7], RAW).write.mode("append").parquet(
+            f"{root}/raw_ohlcv.parquet")
+        if n == 1:
+            silver.publish_silver(spark, root)
+    bars = spark.table("silver_bars")
+    assert sorted(r.ticker for r in bars.collect()) == ["AAA", "BBB"]
+    assert bars.schema == marts.stage_bars(spark.read.parquet(f"{root}/raw_ohlcv.parquet")).schema
+
+
 def test_cast_bar_types_rounds_half_up(spark):
     row = [(dt.date(2024, 1, 1), " aaa ", dt.datetime(2024, 1, 2), 1.00005, NAN, 1.0, 2.0, 2.0, 1e6 + 0.9)]
     typed = cast_bar_types(spark.createDataFrame(row, LANDED_BARS)).first()
@@ -120,4 +167,3 @@ def test_seed_csv_round_trip(spark):
     seed.write_sector_seed(df, path)
     back = seed.read_sector_seed(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
-    assert not math.isnan(0.0)

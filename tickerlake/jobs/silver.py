@@ -81,13 +81,24 @@ def feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return bar_fns.cast_bar_types(read_input(spark, data_dir, "landed_bars"))
 
 
+# A view defined by a statement lists the files of bronze anew in each query; one made of a DataFrame does not.
+SILVER_VIEW_SQL = """
+CREATE OR REPLACE TEMPORARY VIEW silver_bars AS
+SELECT upper(trim(ticker)) AS ticker, date AS trading_date, open AS open_price, high AS high_price,
+       low AS low_price, close AS close_price, adjusted_close AS adjusted_close_price, volume
+FROM parquet.`{path}`
+WHERE ticker IS NOT NULL AND date IS NOT NULL
+"""
+
+
 def publish_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish silver bars as the ``silver_bars`` view and as a fully rebuilt table.
 
-    Returns the table read back. Publishing again replaces the table.
+    The view shows bronze as it is when queried. Returns the table read back.
+    Publishing again replaces the table.
     """
-    bars = silver_bars(spark, data_dir)
-    bars.createOrReplaceTempView("silver_bars")
+    path = f"{data_dir.rstrip('/')}/raw_ohlcv.parquet".replace("`", "``")
+    spark.sql(SILVER_VIEW_SQL.format(path=path))
     path = tables.layer_path(new_warehouse(spark), "silver", "bars")
     tables.write_table(spark.table("silver_bars"), path, "trading_date")
     return tables.read_table(spark, path)

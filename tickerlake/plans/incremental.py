@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.plans import marts
+from tickerlake.operators.long_series import PART_ROWS, by_parts
 from tickerlake.operators.windows import SERIES_TIES
 from tickerlake.sources import tables
 
@@ -113,20 +114,27 @@ def _write(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date
         raise ValueError(f"unknown write mode {mode!r}")
 
 
+def _windowed(bars: DataFrame, build: Callable[[DataFrame], DataFrame], rows_before: int,
+              split_long: bool) -> DataFrame:
+    return by_parts(bars, build, rows_before, PART_ROWS) if split_long else build(bars)
+
+
 def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
                     since: dt.date | None = None, mode: str = "merge",
                     look_back_days: int = RETURNS_LOOK_BACK_DAYS,
-                    recent: DataFrame | None = None) -> dt.date | None:
+                    recent: DataFrame | None = None, split_long: bool = False) -> dt.date | None:
     """Bring the returns mart up to date with ``bars``; returns ``emit_from``.
 
     ``recent`` may hold what :func:`recent_bars` returns for the same or an
     earlier date and at least as many warm-up bars, so that refreshes share it.
+    ``split_long`` spreads tickers with very many bars over several tasks, for
+    one more pass over the bars; the result is the same.
     """
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
-        _write(spark, target, marts.daily_returns(bars), None, (), mode, ("ticker",))
+        _write(spark, target, _windowed(bars, marts.daily_returns, 1, split_long), None, (), mode, ("ticker",))
         return None
-    rows = marts.daily_returns(recent or recent_bars(bars, emit_from, 1))
+    rows = _windowed(recent or recent_bars(bars, emit_from, 1), marts.daily_returns, 1, split_long)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
@@ -136,13 +144,18 @@ def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
                      since: dt.date | None = None, mode: str = "merge",
                      look_back_days: int = AVERAGES_LOOK_BACK_DAYS,
                      windows: Sequence[int] = marts.DEFAULT_WINDOWS,
-                     recent: DataFrame | None = None) -> dt.date | None:
+                     recent: DataFrame | None = None, split_long: bool = False) -> dt.date | None:
     """Bring the averages mart up to date, warming up ``max(windows) - 1`` rows."""
+    before = max(windows) - 1
+
+    def build(rows: DataFrame) -> DataFrame:
+        return marts.moving_averages(rows, windows)
+
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
-        _write(spark, target, marts.moving_averages(bars, windows), None, (), mode, ("ticker",))
+        _write(spark, target, _windowed(bars, build, before, split_long), None, (), mode, ("ticker",))
         return None
-    rows = marts.moving_averages(recent or recent_bars(bars, emit_from, max(windows) - 1), windows)
+    rows = _windowed(recent or recent_bars(bars, emit_from, before), build, before, split_long)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
     _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from

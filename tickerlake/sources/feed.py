@@ -11,7 +11,7 @@ import warnings
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,11 @@ def _fields(bar: str) -> list:
     return [nan_to_null(F.col(f"{bar}.`{src}`")).alias(dst) for src, dst in FEED_FIELDS]
 
 
+def flat_fields() -> list[Column]:
+    """The feed fields of a flat single-ticker panel under their long names."""
+    return [nan_to_null(F.col(f"`{src}`")).alias(dst) for src, dst in FEED_FIELDS]
+
+
 def conform_columns(panel: DataFrame, ticker: str, ids: Sequence[str] = ("request_id",)) -> DataFrame:
     """One ticker's bars in the long schema.
 
@@ -58,7 +63,7 @@ def conform_columns(panel: DataFrame, ticker: str, ids: Sequence[str] = ("reques
                   for src, dst in FEED_FIELDS]
     elif all(src in panel.columns for src, _ in FEED_FIELDS):
         rows = panel
-        fields = [nan_to_null(F.col(f"`{src}`")).alias(dst) for src, dst in FEED_FIELDS]
+        fields = flat_fields()
     else:
         raise ValueError(f"panel has no column for ticker {ticker!r}")
     return rows.select(*keep, F.lit(ticker).alias("ticker"), F.col("Date").alias("date"), *fields)

@@ -18,23 +18,24 @@ from pyspark.sql import types as T
 from tickerlake.functions.bars import nan_to_null
 from tickerlake.operators.filters import drop_missing_close, ticker_in
 from tickerlake.operators.joins import broadcast_if_small
-from tickerlake.sources.feed import wide_to_long
+from tickerlake.sources.feed import flat_fields, wide_to_long
 
 SNAPSHOT = "snapshot_date"
 DEFAULT_HISTORY_DAYS = 365
 
 
-def write_snapshots(extract: DataFrame, root: str) -> None:
+def write_snapshots(extract: DataFrame, root: str, within: Sequence[str] = ()) -> None:
     """Write an extract holding one or more snapshots, partitioned by ``snapshot_date``.
 
     Dynamic partition overwrite: each snapshot present replaces its own
-    partition; others are untouched, so a rerun never appends. Rows are
+    partition; others are untouched, so a rerun never appends. ``within``
+    names columns that divide a snapshot into parts replaced on their own. Rows are
     range-partitioned by snapshot and ticker, so a large snapshot is written
     by many tasks and each task writes few partitions.
     """
     (extract.repartitionByRange(F.col(SNAPSHOT), F.col("ticker")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(SNAPSHOT).parquet(root))
+     .partitionBy(SNAPSHOT, *within).parquet(root))
 
 
 def read_snapshots(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -82,7 +83,8 @@ def land_quote_panel(panel: DataFrame, root: str, tickers: Sequence[str] | None
     """Lander run over delivered downloads.
 
     Reshapes each request's panel to long bars, drops bars without a close,
-    and writes them under the request's snapshot date (its last ``Date``).
+    and writes them under the request's snapshot date (its last ``Date``), beside
+    other requests of that date.
     Warns about a requested ticker that yields no bars in a request, and
     raises if a request yields none at all (nothing is written then).
     """
@@ -99,7 +101,23 @@ def land_quote_panel(panel: DataFrame, root: str, tickers: Sequence[str] | None
     ends = panel.groupBy("request_id").agg(F.max("Date").alias(SNAPSHOT))
     bars = drop_missing_close(wide).join(broadcast_if_small(ends), "request_id")
     write_snapshots(bars.select("request_id", SNAPSHOT, "ticker", "date", "open", "high", "low",
-                                "close", "adjusted_close", "volume"), root)
+                                "close", "adjusted_close", "volume"), root, ("request_id",))
+
+
+def land_flat_downloads(downloads: DataFrame, requests: DataFrame, root: str) -> None:
+    """Lander run over single-ticker downloads, which don't say whose bars they hold.
+
+    ``downloads`` has ``download_id``, ``Date`` and the feed's six fields;
+    ``requests`` tells the ``request_id``, ``ticker`` and ``snapshot_date`` of
+    each download. Bars without a close are dropped. A download without any
+    close is warned about and lands nothing. Landing a download again replaces
+    its own rows only.
+    """
+    bars = drop_missing_close(downloads.select("download_id", F.col("Date").alias("date"), *flat_fields()))
+    for r in requests.join(bars, "download_id", "left_anti").toLocalIterator():
+        warnings.warn(f"request {r['request_id']}: ticker {r['ticker']!r} returned no bars", stacklevel=2)
+    write_snapshots(bars.join(broadcast_if_small(requests), "download_id")
+                    .select(*[f.name for f in QUOTE_SNAPSHOT_SCHEMA]), root, ("request_id", "ticker"))
 
 
 QUOTE_SNAPSHOT_SCHEMA = T.StructType([
