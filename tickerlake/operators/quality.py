@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,10 +31,14 @@ def check_unique_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
             .where(F.col("n") > 1))
 
 
+def beyond_bounds(limit: float) -> Column:
+    """Whether a return with a previous close is strictly above ``limit`` in absolute value."""
+    return F.col("prev_close").isNotNull() & (F.abs(F.col("daily_return_pct")) > F.lit(limit))
+
+
 def check_return_bounds(returns: DataFrame, limit: float = 0.5) -> DataFrame:
     """Returns with a previous close whose absolute value is strictly above ``limit``."""
-    return (returns.where(F.col("prev_close").isNotNull()
-                          & (F.abs(F.col("daily_return_pct")) > F.lit(limit)))
+    return (returns.where(beyond_bounds(limit))
             .select("ticker", "trading_date", "close_price", "prev_close", "daily_return_pct"))
 
 
@@ -55,11 +60,6 @@ UNIQUE_KEYS = {
 }
 
 
-def _one(table: str, check: str, failures: DataFrame) -> DataFrame:
-    return failures.select(F.lit(table).alias("table"), F.lit(check).alias("check"),
-                           F.col("failures").cast("bigint").alias("failures"))
-
-
 def quality_report(tables: Mapping[str, DataFrame], return_limit: float = 0.5) -> DataFrame:
     """All checks over the given tables, one row per check.
 
@@ -72,17 +72,14 @@ def quality_report(tables: Mapping[str, DataFrame], return_limit: float = 0.5) -
     for table, columns in NOT_NULL_COLUMNS.items():
         if table not in tables:
             continue
-        df = tables[table]
-        counts = check_not_null(df, columns)
-        parts.append(counts.select(F.lit(table).alias("table"),
-                                   F.concat(F.lit("not_null:"), F.col("column")).alias("check"),
-                                   "failures"))
-        repeated = check_unique_key(df, UNIQUE_KEYS[table]).agg(F.count(F.lit(1)).alias("failures"))
-        parts.append(_one(table, "unique", repeated))
+        failing = {f"not_null:{c}": F.col(c).isNull() for c in columns}
         if table == "returns":
-            bad = check_return_bounds(df, return_limit).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(_one(table, "return_bounds", bad))
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report.withColumn("passed", F.col("failures") == 0)
+            failing["return_bounds"] = beyond_bounds(return_limit)
+        # One pass: what fails is counted per key, beside the rows that share the key.
+        keys = (tables[table].groupBy(*UNIQUE_KEYS[table])
+                .agg(F.count("*").alias("unique"), *[F.count_if(x).alias(check) for check, x in failing.items()]))
+        counts = keys.agg(F.count_if(F.col("unique") > 1).alias("unique"),
+                          *[F.coalesce(F.sum(f"`{check}`"), F.lit(0)).alias(check) for check in failing])
+        parts.append(counts.unpivot([], [f"`{x}`" for x in counts.columns], "check", "failures")
+                     .select(F.lit(table).alias("table"), "check", "failures"))
+    return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)
