@@ -73,3 +73,14 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(70, 71), (5, 5), (None, 3)], "a long, b long")
     got = {r.node: r.root for r in components.connected_components(spark, links).collect()}
     assert got == {i: 0 for i in range(1, 61)} | {71: 70}
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    """Made-up rows with missing and repeated ids: one of each text stays, whatever its id."""
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (7, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for kept in (exact_copies.drop_exact_copies(docs), near_copies.drop_near_copies(spark, docs)):
+        assert kept.columns == docs.columns
+        assert {(r.text, r.doc_id) for r in kept.collect()} == {(texts[0], None), (texts[1], 7), (texts[2], 7)}
+        assert kept.count() == 3

@@ -9,10 +9,10 @@ largest id before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlake.llm.shared import lower_ascii
+from tickerlake.llm.shared import keyed, lower_ascii
 
 SALTS = 16
 
@@ -28,8 +28,12 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Columns: the id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
     """
+    return _marked(docs, id_col, text_col, F.lit(0), salts).drop("row").withColumnRenamed("id", id_col)
+
+
+def _marked(docs: DataFrame, id_col: str, text_col: str, row: Column, salts: int) -> DataFrame:
     normal = docs.select(
-        F.col(id_col).alias("id"),
+        F.col(id_col).alias("id"), row.alias("row"),
         lower_ascii(F.coalesce(F.col(text_col).cast("string"), F.lit(""))).alias("normal"))
     digested = normal.withColumn("digest", F.sha2(F.col("normal"), 256))
 
@@ -41,9 +45,10 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .agg(F.max("id").alias("keep_id"), F.sum("copies").alias("group_size"))
               .select("digest", F.octet_length("normal").alias("size"), "keep_id", "group_size"))
 
-    members = digested.select("id", "digest", F.octet_length("normal").alias("size"))
+    members = digested.select("id", "row", "digest", F.octet_length("normal").alias("size"))
     return members.join(groups, ["digest", "size"]).select(
-        F.col("id").alias(id_col),
+        "id",
+        "row",
         "keep_id",
         "group_size",
         F.coalesce(F.col("id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),
@@ -51,8 +56,13 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      salts: int = SALTS) -> DataFrame:
-    """The input rows whose text stays, with all their columns."""
-    kept = (mark_exact_copies(docs, id_col, text_col, salts).where("kept")
-            .select(F.col(id_col).alias("_kept_id")))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+                      salts: int = SALTS, row_col: str | None = None) -> DataFrame:
+    """One input row of each text, with all its columns.
+
+    Of copies that share the largest id too, one stays. ``row_col`` names a
+    stored column that differs for all rows, if there is one.
+    """
+    rows, key = keyed(docs, row_col)
+    kept = (_marked(rows, id_col, text_col, F.col(key), salts).where("kept")
+            .groupBy("text_sha256", "keep_id").agg(F.max("row").alias(key)))
+    return rows.join(kept, key, "left_semi").select(docs.columns)

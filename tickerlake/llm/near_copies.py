@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.components import connected_components
-from tickerlake.llm.shared import stored
+from tickerlake.llm.shared import keyed, stored
 
 HASH_SEED = 42
 COVERED_BITS = 63
@@ -179,7 +179,15 @@ def mark_near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int =
 
     Columns: the id, ``fingerprint`` (16 hex digits), ``component_id``.
     """
-    marked = stored(spark, docs.select(F.col(id_col).alias("id"),
+    return _grouped(spark, docs, shingle_words, max_bits, id_col, text_col).select(
+        F.col("id").alias(id_col),
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        "component_id")
+
+
+def _grouped(spark: SparkSession, docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str,
+             *row_col: str) -> DataFrame:
+    marked = stored(spark, docs.select(F.col(id_col).alias("id"), *[F.col(x).alias("row") for x in row_col],
                                        fingerprint(F.col(text_col), shingle_words).alias("fingerprint")),
                     "fingerprints")
     prints = marked.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
@@ -187,17 +195,19 @@ def mark_near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int =
     rooted = (prints.join(roots, prints["fingerprint"] == roots["node"], "left")
               .withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(firsts, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select(
-        F.col("id").alias(id_col),
-        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-        "component_id")
+    groups = rooted.join(firsts, "root").select("fingerprint", "root", "component_id")
+    return marked.join(groups, "fingerprint")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The input rows without near copies: the smallest id of each group stays."""
-    kept = (mark_near_copies(spark, docs, shingle_words, max_bits, id_col, text_col)
-            .where(F.col(id_col).eqNullSafe(F.col("component_id")))
-            .select(F.col(id_col).alias("_kept_id")))
-    return docs.join(kept, docs[id_col].eqNullSafe(kept["_kept_id"]), "left_semi")
+                     id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """The input rows without near copies: the smallest id of each group stays.
+
+    Of rows that share that id too, one stays. ``row_col`` names a stored
+    column that differs for all rows, if there is one.
+    """
+    rows, key = keyed(docs, row_col)
+    kept = (_grouped(spark, rows, shingle_words, max_bits, id_col, text_col, key)
+            .where(F.col("id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min("row").alias(key)))
+    return rows.join(kept, key, "left_semi").select(docs.columns)

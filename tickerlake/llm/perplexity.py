@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.llm.shared import slices, stored
+from tickerlake.llm.shared import keyed, slices, stored
 
 ORDER = 3
 #: Bands reach this many interquartile ranges beyond the quartiles of log perplexity.
@@ -250,9 +250,13 @@ def rate_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
         F.exp("log_perplexity").alias("perplexity"))
 
 
-def drop_rejected(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang") -> DataFrame:
-    """The input rows that the rules keep, with all their columns."""
-    out = (rate_documents(spark, docs, id_col, text_col, lang_col).where("not kept")
-           .select(F.col(id_col).alias("_rejected_id")))
-    return docs.join(out, docs[id_col].eqNullSafe(out["_rejected_id"]), "left_anti")
+def drop_rejected(spark: SparkSession, docs: DataFrame, text_col: str = "text",
+                  lang_col: str = "lang", row_col: str | None = None) -> DataFrame:
+    """The input rows that the rules keep, with all their columns.
+
+    Each row is judged by its own text, whatever ids it shares. ``row_col``
+    names a stored column of longs that differs for all rows, if there is one.
+    """
+    rows, key = keyed(docs, row_col)
+    out = rate_documents(spark, rows, key, text_col, lang_col).where("not kept").select(key)
+    return rows.join(out, key, "left_anti").select(docs.columns)

@@ -12,6 +12,8 @@ from tickerlake.session import scratch_path
 
 #: Characters of text that a Python worker handles at once.
 SLICE_CHARS = 2_000_000
+#: Column with a key for each row.
+ROW_KEY = "_row_key"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -36,6 +38,18 @@ def stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keyed(rows: DataFrame, row_col: str | None) -> tuple[DataFrame, str]:
+    """Rows with a key of their own, and the name of its column.
+
+    Ids may be null or repeat, so decisions about rows are joined by this key.
+    It must not change when rows are read again: without a stored key, the rows
+    are written once with one.
+    """
+    if row_col:
+        return rows, row_col
+    return stored(rows.sparkSession, rows.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed"), ROW_KEY
+
+
 def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """Whole texts in lists of about ``SLICE_CHARS`` characters; null is empty."""
     held: list[str] = []
