@@ -50,6 +50,13 @@ def test_main_text_of_marked_pages():
     assert page_templates.main_text("1 < 2 and <i>so</i>") == "1 < 2 and so"
 
 
+def test_icons_and_formulas_leave_the_text_around_them():
+    icon = '<svg class="i" viewBox="0 0 1 1"/>'
+    page = f"""<div>{icon}<p>Half is <math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>tex</annotation></math> here</p>
+    <svg><title>drawn</title></svg><p>End <math/></p></div>"""
+    assert page_templates.main_text(page) == "Half is 1 2 here\nEnd"
+
+
 def test_templates_are_deduced_from_unmarked_pages(spark):
     """Pages made of plain divisions: only what changes from page to page is their text."""
     rows = [(i, "http://plain.example/x", f"<div><div>Our shop</div><div>Story {i} is here</div><div>Call us</div></div>",

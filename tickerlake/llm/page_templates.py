@@ -38,14 +38,19 @@ MIN_CLASS_TOKENS = 2
 MAX_BROADCAST_TOKENS = 1_000_000
 
 #: Elements whose content is not text of the page.
-RAW = "script|style|noscript|template|textarea|svg|math|iframe|object|select|title"
+RAW = "script|style|noscript|template|textarea|svg|annotation-xml|annotation|iframe|object|select|title"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|annotation(?:-xml)?)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"  # empty elements
+    rf"|<({RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|([^<]+|<)", re.S | re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
+#: Elements of formulas: their texts stay in the line, apart from each other.
+FORMULA = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts "
+                    "mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+                    "semantics".split())
 #: Elements that never hold main text.
 SIDE = frozenset("head nav footer aside form button menu dialog fieldset".split())
 #: Names in class, id or role that mark an element as no main text.
@@ -102,6 +107,9 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
         if name is None:
             continue
         name = name.lower()
+        if name in FORMULA:
+            held.append(" ")
+            continue
         if name in INLINE:
             if name == "br":
                 held.append(" ")
