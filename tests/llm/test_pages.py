@@ -50,6 +50,15 @@ def test_main_text_of_marked_pages():
     assert page_templates.main_text("1 < 2 and <i>so</i>") == "1 < 2 and so"
 
 
+def test_names_do_not_hide_the_article():
+    for page in ('<article class="post has-comments"><p>Text</article>', '<article class="widget"><p>Text</article>',
+                 '<div class="layout no-sidebar"><p>Text</div>', '<div class="social"><main><p>Text</main></div>',
+                 '<div class="page-widget"><article><p>Text</article></div><div class="related"><article>More</article></div>',
+                 '<article><p>Text</article><article class="comment">Nice!</article>',
+                 '<div class="share-price"><p>Text</div><div class="siteFooter">us</div>'):
+        assert page_templates.main_text(page) == "Text", page
+
+
 def test_icons_and_formulas_leave_the_text_around_them():
     icon = '<svg class="i" viewBox="0 0 1 1"/>'
     page = f"""<div>{icon}<p>Half is <math><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>tex</annotation></math> here</p>

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -53,12 +54,14 @@ FORMULA = frozenset("math maction menclose merror mfenced mfrac mi mmultiscripts
                     "semantics".split())
 #: Elements that never hold main text.
 SIDE = frozenset("head nav footer aside form button menu dialog fieldset".split())
-#: Names in class, id or role that mark an element as no main text.
+#: Names in class, id or role, or their last parts, that mark an element as no main text.
 SIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer masthead menu menubar modal nav navbar navigation newsletter "
     "notice notices popup promo promoted promotion related replies search share sharing sidebar social sponsor "
     "sponsored subscribe toolbar widget".split())
+#: First parts of names that say what an element has or lacks, not what it is.
+DESCRIBING = frozenset("has have no not with without".split())
 MAIN = frozenset(("article", "main"))
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 NAME_PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
@@ -74,21 +77,61 @@ class Block(NamedTuple):
     main: bool
 
 
-class _Element(NamedTuple):
+@dataclass(eq=False)
+class _Element:
     name: str
     token: int
-    side: bool
-    main: bool
+    outer: _Element | None = None
+    #: It or an element around it never holds main text.
+    side: bool = False
+    main: bool = False
+    #: Its names mark it as no main text: 2 by a whole name, 1 by the last part of one.
+    marked: int = 0
+
+    def chain(self) -> Iterator[_Element]:
+        at = self
+        while at:
+            yield at
+            at = at.outer
 
 
 def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) >> 1
 
 
+def _mark(names: list[str]) -> int:
+    """How names mark an element as no main text: 2 by a whole name, 1 by a last part, or 0."""
+    found = 0
+    for name in names:
+        parts = [x.lower() for x in NAME_PARTS.split(name) if x]
+        if parts and parts[-1] in SIDE_NAMES and parts[0] not in DESCRIBING:
+            found = max(found, 2 if len(parts) == 1 else 1)
+    return found
+
+
+def _side_elements(elements: list[_Element], mains: list[_Element]) -> set[_Element]:
+    """Elements without main text, in page order.
+
+    Names don't count on the page's main elements and on what is around all of
+    them; around some of them, only whole names count. An article that is
+    named as a comment or the like is a main element only if there is no other.
+    """
+    mains = [x for x in mains if x.name != "article" or x.marked < 2] or mains
+    around = [set(x.chain()) for x in mains]
+    some = set().union(*around)
+    exempt = set(mains).union(set.intersection(*around) if around else ())
+    side: set[_Element] = set()
+    for x in elements:
+        if x.side or x.outer in side or x.marked and x not in exempt and (x.marked == 2 or x not in some):
+            side.add(x)
+    return side
+
+
 def parse_page(html: str | None) -> tuple[list[Block], Counter]:
     """Text blocks of a page in order, and how often each of its tokens occurs."""
-    root = _Element("", _token(""), False, False)
-    open_, blocks, tokens, held = [root], [], Counter([root.token]), []
+    root = _Element("", _token(""))
+    open_, found_blocks, tokens, held = [root], [], Counter([root.token]), []
+    elements, mains = [root], []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(held)).split())
@@ -97,7 +140,7 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
             at = open_[-1]
             token = _token(str(at.token), text)
             tokens[token] += 1
-            blocks.append(Block(text, token, tuple(x.token for x in open_), at.side, at.main))
+            found_blocks.append((text, token, tuple(x.token for x in open_), at))
 
     for found in TOKEN.finditer(html or ""):
         _, closing, name, attributes, text = found.groups()
@@ -125,16 +168,21 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
         if open_[-1].name == "p" or open_[-1].name == name in ("li", "dt", "dd", "tr", "td", "th", "option"):
             open_.pop()  # its end tag may be left out
         outer = open_[-1]
+        whole = [y for x in NAMED.findall(attributes) for y in "".join(x).split()]
         names = {part.lower() for x in NAMED.findall(attributes) for part in NAME_PARTS.split("".join(x))}
-        side = (outer.side or name in SIDE or name == "header" and not outer.main
-                or name not in ("html", "body") and not SIDE_NAMES.isdisjoint(names))
-        element = _Element(name, _token(str(outer.token), name, " ".join(sorted(names))), side,
-                           outer.main or name in MAIN or "main" in names)
+        element = _Element(name, _token(str(outer.token), name, " ".join(sorted(names))), outer,
+                           outer.side or name in SIDE or name == "header" and not outer.main,
+                           outer.main or name in MAIN or "main" in names,
+                           0 if name in ("html", "body") else _mark(whole))
+        elements.append(element)
+        if not element.side and (name in MAIN or "main" in whole):
+            mains.append(element)
         tokens[element.token] += 1
         tokens[-1 - element.token] += 1  # its end tag
         open_.append(element)
     close_block()
-    return blocks, tokens
+    side = _side_elements(elements, mains)
+    return [Block(*x, at in side, at.main) for *x, at in found_blocks], tokens
 
 
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
