@@ -74,3 +74,17 @@ def test_templates_are_deduced_from_unmarked_pages(spark):
     got = {r.page_id: r.text for r in page_templates.extract_main_text(spark, _pages(spark, rows)).collect()}
     assert got == {i: f"Story {i} is here" for i in range(12)} | {100 + i: "Our shop" for i in range(3)}
     assert page_templates.extract_main_text(spark, _pages(spark, [])).count() == 0
+
+
+def test_each_layout_has_its_own_template(spark):
+    """Two layouts on 60% and 40% of the pages of a host; a passage that half of its articles share stays."""
+    rows = []
+    for i in range(50):
+        x = "ab"[i % 5 < 2]
+        menu, shared = f"<div class='{x}'><div>Menu {x}</div>", i % 2
+        rows += [(i, "http://plain.example", f"{menu}<section><p>Story {i}</p>{'<p>Shared</p>' * shared}</section></div>",
+                  "", ""),
+                 (100 + i, "http://marked.example", f"{menu}<article>Story {i}{'<ul><li>Shared</ul>' * shared}</article></div>",
+                  "", "")]
+    got = {r.page_id: r.text for r in page_templates.extract_main_text(spark, _pages(spark, rows)).collect()}
+    assert got == {at + i: f"Story {i}" + "\nShared" * (i % 2) for i in range(50) for at in (0, 100)}

@@ -2,11 +2,12 @@
 
 Pages of one host come from one template. Its parts are tokens (tags and text
 blocks, told apart by the elements around them) that occur equally often on
-the same pages: such tokens form an equivalence class, and a class of several
-tokens on nearly all pages belongs to the template. A class counts only where
-it is nested in the template, that is if all elements around its tokens belong
-to it too. What remains on a page are the slots, which hold its own content;
-those in menus, footers, adverts and the like are left out.
+the same pages: such tokens form an equivalence class. A text in a class of
+several tokens belongs to the template if it is on nearly all pages that have
+the element around it. So each layout of a host is measured by its own pages.
+Within an article that element is the article itself, so that a passage which
+some articles share stays. What remains on a page are the slots, which hold its
+own content; those in menus, footers, adverts and the like are left out.
 
 Occurrence vectors are never gathered: Spark reduces each to a checksum, so a
 host may hold any share of all pages.
@@ -31,7 +32,7 @@ from tickerlake.llm.shared import stored
 
 #: Different pages of a host that a template token must be on, at least.
 MIN_PAGES = 8
-#: And the share of the host's different pages.
+#: And the share of the different pages with the element around it.
 MIN_PAGE_SHARE = 0.9
 #: Tokens in a class of the template, at least.
 MIN_CLASS_TOKENS = 2
@@ -68,11 +69,11 @@ NAME_PARTS = re.compile(r"[^a-zA-Z]+|(?<=[a-z])(?=[A-Z])")
 
 
 class Block(NamedTuple):
-    """A text block with its token, those of the elements around it, and where it stands."""
+    """A text block with its token, that of the element it is measured by, and where it stands."""
 
     text: str
     token: int
-    around: tuple[int, ...]
+    base: int
     side: bool
     main: bool
 
@@ -88,6 +89,13 @@ class _Element:
     #: Its names mark it as no main text: 2 by a whole name, 1 by the last part of one.
     marked: int = 0
 
+    def base(self) -> int:
+        """Token of the outermost main element around, or else its own."""
+        at = self
+        while at.main and at.outer.main:
+            at = at.outer
+        return at.token
+
     def chain(self) -> Iterator[_Element]:
         at = self
         while at:
@@ -140,7 +148,7 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
             at = open_[-1]
             token = _token(str(at.token), text)
             tokens[token] += 1
-            found_blocks.append((text, token, tuple(x.token for x in open_), at))
+            found_blocks.append((text, token, at.base(), at))
 
     for found in TOKEN.finditer(html or ""):
         _, closing, name, attributes, text = found.groups()
@@ -188,12 +196,12 @@ def parse_page(html: str | None) -> tuple[list[Block], Counter]:
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The slots of a page that hold its main text, one line per block."""
     slots = [x for x in parse_page(html)[0]
-             if not x.side and not (x.token in template and template.issuperset(x.around))]
+             if not x.side and x.token not in template]
     return "\n".join(x.text for x in ([x for x in slots if x.main] or slots))
 
 
 def deduce_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
-    """Template tokens of each host, from columns ``host`` and ``html``.
+    """Template texts of each host as tokens, from columns ``host`` and ``html``.
 
     Pages with equal text count once, so that copies of a page don't make its
     text a template.
@@ -201,26 +209,30 @@ def deduce_templates(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
     def tokenise(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            hosts, tokens, counts, texts, sizes = [], [], [], [], []
+            hosts, tokens, bases, counts, texts, sizes = [], [], [], [], [], []
             for host, html in zip(frame["host"], frame["html"]):
                 blocks, found = parse_page(html)
+                base = {x.token: x.base for x in blocks}
                 tokens += found
+                bases += [base.get(x, x) for x in found]
                 counts += found.values()
                 hosts.append(host)
                 texts.append(_token(*(x.text for x in blocks if not x.side)))
                 sizes.append(len(found))
-            yield pd.DataFrame({"host": np.repeat(np.array(hosts, np.int64), sizes), "token": tokens,
+            yield pd.DataFrame({"host": np.repeat(np.array(hosts, np.int64), sizes), "token": tokens, "base": bases,
                                 "page": np.repeat(np.array(texts, np.int64), sizes), "n": counts})
 
-    tokens = pages.mapInPandas(tokenise, "host long, token long, page long, n int").distinct()
-    vectors = (tokens.groupBy("host", "token")
+    tokens = pages.mapInPandas(tokenise, "host long, token long, base long, page long, n int").distinct()
+    vectors = (tokens.groupBy("host", "token", "base")
                .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "n")).alias("vector"))
                .where(F.col("pages") >= MIN_PAGES))
     vectors = stored(spark, vectors, "vectors")
-    sizes = vectors.where(F.col("token") == _token("")).select("host", F.col("pages").alias("all_pages"))
-    classes = (vectors.join(sizes, "host").where(F.col("pages") >= MIN_PAGE_SHARE * F.col("all_pages"))
-               .groupBy("host", "pages", "vector").agg(F.collect_list("token").alias("tokens"))
-               .where(F.size("tokens") >= MIN_CLASS_TOKENS))
+    # An element is its own base; only texts can leave a page, so only they are gathered.
+    sizes = vectors.where("token = base").select("host", "base", F.col("pages").alias("base_pages"))
+    classes = (vectors.join(sizes, ["host", "base"]).where(F.col("pages") >= MIN_PAGE_SHARE * F.col("base_pages"))
+               .groupBy("host", "pages", "vector")
+               .agg(F.count("*").alias("n"), F.collect_list(F.when(F.expr("token != base"), F.col("token"))).alias("tokens"))
+               .where((F.col("n") >= MIN_CLASS_TOKENS) & (F.size("tokens") > 0)))
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
 
 
