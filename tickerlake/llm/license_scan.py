@@ -5,7 +5,8 @@ word pairs of the templates. A hit at document word i and template word j lies
 on diagonal i - j. Where a template stands in a document, its hits share a
 diagonal; a word inserted or left out moves the rest to a neighbouring one, so
 neighbouring diagonals are merged. A span is verified by the share of the
-template's word pairs that it holds.
+template's word pairs that it holds; neither a place in the template nor one in
+the document counts twice.
 
 Everything runs in DataFrame operations. Only the templates are broadcast.
 """
@@ -79,14 +80,18 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     document = ["row", "id", "n_words"]
     diagonals = (hits.withColumn("diagonal", F.col("at") - F.col("place"))
                  .groupBy(*document, "template", "label", "exact", "least", "pairs", "diagonal")
-                 .agg(F.count("template").alias("votes")))
+                 .agg(F.collect_list("place").alias("places")))
+
+    def different(places: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
     spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("apart").over(along))
              .groupBy(*document, "template", "label", "exact", "least", "pairs", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
+             .agg(F.least(different(F.col("places")), different(F.transform("places", lambda x: x + F.col("diagonal"))))
+                  .alias("votes"), F.min("diagonal").alias("start"))
              .withColumn("share", F.when(F.col("votes") > 0, F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))))
 
     base = F.col("exact") & (F.col("votes") == F.col("pairs"))
