@@ -51,7 +51,7 @@ def document_vectors(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     letter = _letters()[codes]
     kept = letter.copy()
     kept[1:] |= letter[:-1]
-    kept[0] = True
+    kept[np.cumsum([0] + [len(x) for x in folded[:-1]])] = True  # the space before each text
     codes, doc, letter = np.where(letter, codes, 32)[kept], doc[kept], letter[kept]
     has_letter = np.bincount(doc, letter, minlength=len(texts)) > 0
 
@@ -94,7 +94,7 @@ def learn_profiles(docs: DataFrame, usable: Column, text_col: str = "text", lang
     """A profile per language, from about ``docs_per_language`` usable documents each.
 
     Documents are chosen by a hash of their id, so every language is learned
-    from however rare it is. The profiles' common part is taken out.
+    from however rare it is.
     """
     pool = docs.where(usable & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
