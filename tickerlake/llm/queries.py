@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs import read_input
 from tickerlake.llm import (exact_copies, language_profiles, license_scan, near_copies, packing, page_templates,
-                            perplexity, piece_transducer, quality_ranking, warc)
+                            perplexity, piece_transducer, quality_ranking, vector_copies, warc)
 
 
 def tokenizer_path(name: str) -> str:
@@ -67,3 +67,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as piece ids."""
     return piece_transducer.encode_documents(read_input(spark, data_dir, "documents"),
                                              tokenizer_path("piece_bpe_32k.model"))
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector with its links and its group of near copies."""
+    return vector_copies.mark_vector_copies(spark, read_input(spark, data_dir, "embeddings"))
