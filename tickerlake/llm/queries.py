@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.jobs import read_input
 from tickerlake.llm import (exact_copies, language_profiles, license_scan, near_copies, packing, page_templates,
-                            perplexity, piece_transducer, quality_ranking, vector_copies, warc)
+                            perplexity, piece_transducer, quality_ranking, token_alignment, vector_copies,
+                            warc)
 
 
 def tokenizer_path(name: str) -> str:
@@ -72,3 +73,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding vector with its links and its group of near copies."""
     return vector_copies.mark_vector_copies(spark, read_input(spark, data_dir, "embeddings"))
+
+
+def token_alignment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with how a byte-level and a piece tokenizer line up in it."""
+    return token_alignment.align_tokenizers(spark, read_input(spark, data_dir, "documents"),
+                                            tokenizer_path("byte_bpe_50k.json"),
+                                            tokenizer_path("piece_bpe_32k.model")).texts
