@@ -66,7 +66,7 @@ def test_texts_and_pairs_equal_a_plain_alignment(spark, tokenizers):
 def test_long_texts_are_cut_between_words(tokenizers, monkeypatch):
     monkeypatch.setattr(token_alignment, "PIECE_CHARS", 5)
     text = "one two  three\n four five six   seven 🙂 eight"
-    number: dict[str, int] = {}
+    number = token_alignment.numbering()
     cut = token_alignment._numbered(text, number)
     assert " ".join(list(number)[i] for i in cut) == text
 

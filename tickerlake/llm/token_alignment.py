@@ -16,8 +16,11 @@ before, so texts are cut there and equal words of a slice are encoded once.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.shared import stored
 
 #: Characters that a Python worker aligns at once, in whole texts.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 3_000_000
 #: Characters of a text that are cut into words at once, and words whose groups are hashed at once.
 PIECE_CHARS = 1_000_000
 #: Texts of one block at most, so that two bytes name one.
@@ -69,6 +72,7 @@ class Tokenizers:
         import sentencepiece
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many workers as there are cores
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
@@ -83,6 +87,7 @@ class Tokenizers:
             second.append(bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode())
         self.bytes = first, second
         self.lengths = tuple(np.array([len(x) for x in side], np.int64) for side in self.bytes)
+        self.digits = tuple(np.array([f"{i}," for i in range(len(side))], object) for side in self.bytes)
 
     def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of a space and each word: the second tokenizer adds the space itself."""
@@ -125,35 +130,39 @@ def align_words(tokenizers: Tokenizers, words: list[str]) -> Aligned:
     """Groups and links of each word with the space before it."""
     sides = tokenizers.encode(words)
     usable = np.ones(len(words), bool)
-    if any(b"".join(map(known.__getitem__, (i for ids in side for i in ids))) != "".join(" " + w for w in words).encode()
+    whole = " ".join(["", *words]).encode()
+    if any(b"".join(map(known.__getitem__, chain.from_iterable(side))) != whole
            for side, known in zip(sides, tokenizers.bytes)):
         for n, word in enumerate(words):
-            whole = (" " + word).encode()
-            usable[n] = all(b"".join(map(known.__getitem__, side[n])) == whole
+            usable[n] = all(b"".join(map(known.__getitem__, side[n])) == (" " + word).encode()
                             for side, known in zip(sides, tokenizers.bytes))
-    sides = [[ids if good else [] for ids, good in zip(side, usable)] for side in sides]
+        sides = [[ids if good else [] for ids, good in zip(side, usable)] for side in sides]
 
     sizes = [np.fromiter(map(len, side), np.int64, len(side)) for side in sides]
-    ids = [np.fromiter((i for x in side for i in x), np.int64, n.sum()) for side, n in zip(sides, sizes)]
+    ids = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(sides, sizes)]
     ends = [np.cumsum(lengths[i]) for lengths, i in zip(tokenizers.lengths, ids)]
-    stretches = np.union1d(*ends)  # each is where one token of either side overlaps one of the other
+    # Each stretch between ends is where one token of either side overlaps one of the other.
+    merged = np.sort(np.concatenate(ends), kind="stable")
+    again = np.diff(merged, prepend=-1) == 0
+    stretches, cuts = merged[~again], merged[again]
     a, b = (np.searchsorted(x, stretches) for x in ends)
-    cuts = np.intersect1d(*ends, assume_unique=True)
-    word_of = [np.repeat(np.arange(len(words)), n) for n in sizes]
-
-    # Tokens in the order of the groups' text, each with what follows it there.
-    group = [np.searchsorted(cuts, x) for x in ends]
-    order = np.lexsort((np.concatenate([np.zeros_like(group[0]), np.ones_like(group[1])]), np.concatenate(group)))
-    last = [np.isin(np.arange(len(g)), np.searchsorted(g, np.arange(len(cuts)), side="right") - 1) for g in group]
-    follows = np.concatenate([np.where(last[0], 1, 0), np.where(last[1], 2, 0)])[order]
-    marks = [(",", "|", ";")[f] for f in follows.tolist()]
-    text = [f"{i}{mark}" for i, mark in zip(np.concatenate(ids)[order].tolist(), marks)]
+
+    # Where each group ends on either side, and the tokens as text in the order of the groups.
+    last = [np.searchsorted(x, cuts) for x in ends]
+    group_sizes = [np.diff(x, prepend=-1) for x in last]
+    text = np.empty(len(merged), object)
+    for side, (mark, shift) in enumerate((("|", last[1] - group_sizes[1] + 1), (";", last[0] + 1))):
+        tokens = tokenizers.digits[side][ids[side]]
+        tokens[last[side]] = [x[:-1] + mark for x in tokens[last[side]].tolist()]
+        text[np.arange(len(tokens)) + np.repeat(shift, group_sizes[side])] = tokens
+    text = text.tolist()
     at = np.concatenate([[0], np.cumsum(sizes[0] + sizes[1])]).tolist()
-    link_word = word_of[0][a]
-    counts = np.stack([*sizes, np.bincount(word_of[0][np.searchsorted(ends[0], cuts)], minlength=len(words)),
-                       np.bincount(link_word, minlength=len(words))], axis=1)
-    return Aligned(usable, counts, ["".join(text[i:j]) for i, j in zip(at, at[1:])],
-                   np.searchsorted(link_word, np.arange(len(words) + 1)), ids[0][a] * ID_SPAN + ids[1][b])
+
+    bounds = np.cumsum(tokenizers.lengths[0][ids[0]])[np.cumsum(sizes[0]) - 1] if len(ids[0]) else np.zeros(len(words), int)
+    bounds = np.where(np.cumsum(sizes[0]) > 0, bounds, 0)  # where each word ends
+    link_begin, group_begin = (np.concatenate([[0], np.searchsorted(x, bounds, side="right")]) for x in (stretches, cuts))
+    return Aligned(usable, np.stack([*sizes, np.diff(group_begin), np.diff(link_begin)], axis=1),
+                   ["".join(text[i:j]) for i, j in zip(at, at[1:])], link_begin, ids[0][a] * ID_SPAN + ids[1][b])
 
 
 # --- blocks of texts ---------------------------------------------------------------
@@ -173,14 +182,19 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None
         yield ids, texts
 
 
+def numbering() -> dict[str, int]:
+    """Gives each word that it is asked for the next number."""
+    return defaultdict(count().__next__)
+
+
 def _numbered(text: str, number: dict[str, int]) -> np.ndarray:
-    """The words of a text by number; new words get the next ones."""
+    """The words of a text by number."""
     found, start = [], 0
     while start < len(text):
         cut = BETWEEN_WORDS.search(text, start + PIECE_CHARS)
         end = cut.start() if cut else len(text)
         words = split_words(text[start:end])
-        found.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
+        found.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
         start = end + 1
     return np.concatenate(found) if found else np.empty(0, np.int64)
 
@@ -243,7 +257,7 @@ def _index(byte_level: str, pieces: bytes):
         tokenizers = Tokenizers(byte_level, pieces)
         for n, (ids, texts) in enumerate(_blocks(batches)):
             block = (TaskContext.get().partitionId() << 32) + n
-            number: dict[str, int] = {}
+            number = numbering()
             words = [_numbered(text, number) for text in texts]
             aligned = align_words(tokenizers, list(number))
             # A text with a word whose bytes a tokenizer changes has no tokens at all.
