@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.functions import display, indicators
 from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.operators import aggregates, joins, quality, windows
+from tickerlake.operators.long_series import by_parts, compound_by_parts
 from tickerlake.plans import marts
 from tickerlake.sources import tables
 
@@ -24,7 +25,7 @@ def averages_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lazy volatility mart over the input bars."""
     bars = silver_bars(spark, data_dir)
-    return marts.volatility(bars, marts.moving_averages(bars))
+    return marts.volatility_rows(marts.with_metrics(bars))
 
 
 def sectors_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +112,9 @@ def filled_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compounded_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running compounded return per ticker, as a fraction."""
-    r = marts.daily_returns(silver_bars(spark, data_dir))
-    w = Window.partitionBy("ticker").orderBy(*windows.returns_order(r))
-    return r.select("ticker", "trading_date",
-                    windows.running_compound("daily_return_pct", w).alias("compound"))
+    returns = by_parts(silver_bars(spark, data_dir), marts.daily_returns, 1)
+    return compound_by_parts(returns, "daily_return_pct", windows.returns_order, "compound").select(
+        "ticker", "trading_date", "compound")
 
 
 # Parts of the averages and volatility marts ---------------------------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,26 @@ from tickerlake.jobs import read_input, silver_bars
 from tickerlake.jobs.gold import sector_perf_of
 from tickerlake.jobs.silver import most_traded_tickers
 from tickerlake.operators import filters, joins, ordering
-from tickerlake.plans import marts, reports, studies
+from tickerlake.operators.long_series import by_parts
+from tickerlake.plans import incremental, marts, reports, studies
+
+
+def _latest_bars(bars: DataFrame, day: dt.date | None) -> DataFrame:
+    """Bars of the latest date, after those that its longest window looks back to."""
+    return bars.limit(0) if day is None else incremental.recent_bars(bars, day, max(marts.DEFAULT_WINDOWS))
 
 
-def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _latest_marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Returns, averages and volatility rows of the latest date of all bars."""
     bars = silver_bars(spark, data_dir)
-    averages = marts.moving_averages(bars)
-    return marts.daily_returns(bars), averages, marts.volatility(bars, averages)
+    day = filters.high_water_mark_of(bars)
+    metrics = marts.with_metrics(_latest_bars(bars, day)).where(F.col("trading_date") == F.lit(day).cast("date"))
+    return marts.returns_rows(metrics), marts.averages_rows(metrics), marts.volatility_rows(metrics)
 
 
 def signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day signals per ticker, by distance from the 30-row mean."""
-    returns, averages, volatility = _marts(spark, data_dir)
+    returns, averages, volatility = _latest_marts(spark, data_dir)
     return reports.latest_signals(returns, averages, volatility)
 
 
@@ -39,7 +49,7 @@ def signals_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volatility, averages and returns rows of the latest date joined by ticker."""
-    returns, averages, volatility = _marts(spark, data_dir)
+    returns, averages, volatility = _latest_marts(spark, data_dir)
     as_of = filters.latest_date(returns)
     snap = joins.join_snapshots(filters.latest_snapshot(volatility, as_of),
                                 filters.latest_snapshot(averages, as_of),
@@ -50,14 +60,12 @@ def same_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns rows on the table-wide latest date."""
-    returns = marts.daily_returns(silver_bars(spark, data_dir))
-    return filters.latest_snapshot(returns).select("ticker", "trading_date", "close_price",
-                                                   "daily_return_pct")
+    return _latest_marts(spark, data_dir)[0]
 
 
 def volatility_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day 30-row volatility, highest first, missing last."""
-    returns, _, volatility = _marts(spark, data_dir)
+    returns, _, volatility = _latest_marts(spark, data_dir)
     snap = filters.latest_snapshot(volatility, filters.latest_date(returns))
     return ordering.sort_by_metric(snap.select("ticker", "annualized_volatility_30d"),
                                    "annualized_volatility_30d", ascending=False)
@@ -65,7 +73,7 @@ def volatility_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compounded_percent(spark: SparkSession, data_dir: str, tickers=None) -> DataFrame:
     """Compounded percent return of ``tickers`` (every ticker by default)."""
-    returns = marts.daily_returns(silver_bars(spark, data_dir))
+    returns = by_parts(silver_bars(spark, data_dir), marts.daily_returns, 1)
     return reports.cumulative_returns(returns, tickers)
 
 
@@ -79,7 +87,7 @@ def price_and_means(spark: SparkSession, data_dir: str, ticker: str | None = Non
 
 def volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest-day 30-row volatility in percent, lowest first."""
-    returns, _, volatility = _marts(spark, data_dir)
+    returns, _, volatility = _latest_marts(spark, data_dir)
     return reports.volatility_ranking(volatility, returns)
 
 
@@ -89,8 +97,12 @@ def sector_index_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_breadth_today(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sector returns and breadth on the sector mart's latest date."""
-    return reports.latest_sector_breadth(sector_perf_of(spark, data_dir))
+    """Sector returns and breadth on the sector mart's latest date: the last one of any ticker with a sector."""
+    bars, sectors = silver_bars(spark, data_dir), read_input(spark, data_dir, "ticker_sectors")
+    listed = bars.join(sectors, "ticker", "left_semi")
+    day = filters.high_water_mark_of(listed)
+    returns = marts.daily_returns(_latest_bars(listed, day)).where(F.col("trading_date") == F.lit(day).cast("date"))
+    return reports.latest_sector_breadth(marts.sector_performance(returns, sectors))
 
 
 def drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:

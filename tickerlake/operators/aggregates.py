@@ -49,11 +49,12 @@ def breadth_pct(advancing: Column | str, tickers: Column | str) -> Column:
     return F.when(n > 0, tenths / F.lit(10.0))
 
 
-def approx_sector_ticker_count(joined: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_sector_ticker_count(joined: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct tickers per sector and day (HyperLogLog++).
 
     For universes too wide for exact distinct counting; ``rsd`` is the
-    target relative standard deviation.
+    target relative standard deviation. An error of 5% is five times the default,
+    so that hardly any group among millions exceeds it.
     """
     return (joined.groupBy(*SECTOR_GROUP)
             .agg(F.approx_count_distinct("ticker", rsd).alias("approx_ticker_count")))

@@ -3,31 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Broadcast a dimension only when a count proves it this small.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after counting it below ``max_rows``.
-
-    Beyond the bound the frame is returned as is, and the join shuffles both
-    sides by key (adaptive execution may still broadcast it at runtime).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def join_sectors(returns: DataFrame, sectors: DataFrame) -> DataFrame:
     """Returns inner-joined to the seed on exact ticker equality.
 
     The seed is not normalised, so a padded or lower-case seed ticker matches
-    nothing; a ticker listed twice joins twice; unmapped tickers vanish.
+    nothing; a ticker listed twice joins twice; unmapped tickers vanish. Spark
+    broadcasts the seed as long as its size in bytes is below the session's
+    threshold.
     """
-    seed = broadcast_if_small(sectors.select("ticker", "sector", "industry"))
-    return (returns.join(seed, "ticker", "inner")
+    return (returns.join(sectors.select("ticker", "sector", "industry"), "ticker", "inner")
             .select("sector", "industry", "trading_date", "ticker", "close_price",
                     "daily_return_pct", "daily_log_return"))
 

@@ -20,12 +20,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.plans import marts
+from tickerlake.operators.joins import join_sectors
 from tickerlake.operators.long_series import PART_ROWS, by_parts
-from tickerlake.operators.windows import SERIES_TIES
+from tickerlake.operators.windows import SERIES_TIES, series_window
+from tickerlake.session import remove_own_path
 from tickerlake.sources import tables
 
 GOLD = "gold"
@@ -101,17 +104,24 @@ def recent_bars(bars: DataFrame, emit_from: dt.date, n: int, read_since: ReadSin
     return new.unionByName(warm_up(bars, emit_from, n, near))
 
 
-def _write(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date | None,
-           keys: Sequence[str], mode: str, cluster: Sequence[str]) -> None:
+def write_recomputed(spark: SparkSession, target: str, rows: DataFrame, emit_from: dt.date | None,
+                     keys: Sequence[str], mode: str, cluster: Sequence[str], keyed: DataFrame | None = None) -> None:
+    """Put ``rows``, all dated on or after ``emit_from``, in the place of what they replace, in one write.
+
+    ``keyed`` may be a cheaper frame with the same keys as ``rows``, repeated or not.
+    """
     if emit_from is None:
         tables.write_table(rows, target, "trading_date", cluster)
-    elif mode == "merge":
-        tables.merge_upsert(spark, target, rows, keys, "trading_date",
-                            allow_repeated_keys=True, cluster=cluster)
+        return
+    months = tables.months_since(spark, target, emit_from)
+    old = tables.read_months(spark, target, months)
+    if mode == "merge":
+        stays = old.join((keyed or rows).select(*keys), list(keys), "left_anti")
     elif mode == "replace":
-        tables.replace_from(spark, target, rows, emit_from, "trading_date", cluster=cluster)
+        stays = old.where(F.col("trading_date") < F.lit(emit_from))
     else:
         raise ValueError(f"unknown write mode {mode!r}")
+    tables.rewrite_months(spark, target, stays.unionByName(rows), months, "trading_date", cluster)
 
 
 def _windowed(bars: DataFrame, build: Callable[[DataFrame], DataFrame], rows_before: int,
@@ -119,6 +129,44 @@ def _windowed(bars: DataFrame, build: Callable[[DataFrame], DataFrame], rows_bef
     return by_parts(bars, build, rows_before, PART_ROWS) if split_long else build(bars)
 
 
+def recomputed_metrics(read_since: ReadSince, read_all: Callable[[], DataFrame], emit_from: dt.date
+                       ) -> tuple[DataFrame, str]:
+    """Bars from ``emit_from`` on with the metrics of all marts, written once; returns them and their folder.
+
+    Reads recent months only. Where a ticker has too few bars there for the
+    longest window, its older ones are read as well.
+    """
+    n = max(marts.DEFAULT_WINDOWS)
+    start = _recent_start(emit_from, n)
+    near = read_since(start).where(F.col("trading_date") >= F.lit(start))
+
+    def metrics(bars: DataFrame) -> DataFrame:
+        whole = series_window(bars).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        earlier = F.count_if(F.col("trading_date") < F.lit(emit_from)).over(whole)
+        return marts.with_metrics(bars.withColumn("_earlier", earlier)).where(F.col("trading_date") >= F.lit(emit_from))
+
+    fewest = Observation()
+    rows, path = tables.stage(metrics(near).observe(fewest, F.min("_earlier").alias("bars")), "recomputed")
+    try:
+        enough = fewest.get["bars"] >= n
+    except Py4JJavaError:  # Spark observes nothing where it finds no rows
+        enough = True
+    if enough:
+        return rows, path
+    short = rows.where(F.col("_earlier") < n).select("ticker").distinct()
+    older = read_all().where(F.col("trading_date") < F.lit(start)).join(short, "ticker", "left_semi")
+    older, older_path = tables.stage(last_rows(older, n), "older-bars")
+    late = older.select("ticker").distinct()
+    again = metrics(near.unionByName(older).join(late, "ticker", "left_semi"))
+    if older.isEmpty():
+        remove_own_path(older.sparkSession, older_path)
+        return rows, path
+    whole, whole_path = tables.stage(rows.join(late, "ticker", "left_anti").unionByName(again), "recomputed")
+    remove_own_path(older.sparkSession, older_path)
+    remove_own_path(older.sparkSession, path)
+    return whole, whole_path
+
+
 def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
                     since: dt.date | None = None, mode: str = "merge",
                     look_back_days: int = RETURNS_LOOK_BACK_DAYS,
@@ -132,11 +180,11 @@ def refresh_returns(spark: SparkSession, bars: DataFrame, target: str,
     """
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
-        _write(spark, target, _windowed(bars, marts.daily_returns, 1, split_long), None, (), mode, ("ticker",))
+        write_recomputed(spark, target, _windowed(bars, marts.daily_returns, 1, split_long), None, (), mode, ("ticker",))
         return None
     rows = _windowed(recent or recent_bars(bars, emit_from, 1), marts.daily_returns, 1, split_long)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
-    _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
+    write_recomputed(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
 
 
@@ -153,11 +201,11 @@ def refresh_averages(spark: SparkSession, bars: DataFrame, target: str,
 
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
-        _write(spark, target, _windowed(bars, build, before, split_long), None, (), mode, ("ticker",))
+        write_recomputed(spark, target, _windowed(bars, build, before, split_long), None, (), mode, ("ticker",))
         return None
     rows = _windowed(recent or recent_bars(bars, emit_from, before), build, before, split_long)
     rows = rows.where(F.col("trading_date") >= F.lit(emit_from))
-    _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
+    write_recomputed(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
 
 
@@ -174,14 +222,14 @@ def refresh_volatility(spark: SparkSession, bars: DataFrame, averages_path: str,
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         averages = tables.read_table(spark, averages_path)
-        _write(spark, target, marts.volatility(bars, averages), None, (), mode, ("ticker",))
+        write_recomputed(spark, target, marts.volatility(bars, averages), None, (), mode, ("ticker",))
         return None
     window_rows = max(marts.DEFAULT_WINDOWS)
     part = marts.with_volatility(recent or recent_bars(bars, emit_from, window_rows))
     part = part.where(F.col("trading_date") >= F.lit(emit_from))
     recent_avg = tables.read_since(spark, averages_path, emit_from).where(F.col("trading_date") >= F.lit(emit_from))
     rows = marts.volatility_from_parts(part, recent_avg)
-    _write(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
+    write_recomputed(spark, target, rows, emit_from, ("ticker", "trading_date"), mode, ("ticker",))
     return emit_from
 
 
@@ -195,13 +243,14 @@ def refresh_sectors(spark: SparkSession, returns_path: str, sectors: DataFrame,
     emit_from = emit_start(spark, target, look_back_days, since)
     if emit_from is None:
         returns = tables.read_table(spark, returns_path)
-        _write(spark, target, marts.sector_performance(returns, sectors), None, (), mode, ("sector",))
+        write_recomputed(spark, target, marts.sector_performance(returns, sectors), None, (), mode, ("sector",))
         return None
     recent = tables.read_since(spark, returns_path, emit_from).where(F.col("trading_date") >= F.lit(emit_from))
-    rows = marts.sector_performance(recent, sectors)
-    _write(spark, target, rows, emit_from, ("sector", "trading_date"), mode, ("sector",))
+    joined = join_sectors(recent, sectors)
+    write_recomputed(spark, target, marts.sector_aggregate(joined), emit_from, ("sector", "trading_date"), mode,
+                     ("sector",), keyed=joined)
     return emit_from
 
 
-__all__ = ["emit_start", "recent_bars", "refresh_averages", "refresh_returns", "refresh_sectors",
-           "refresh_volatility", "warm_up"]
+__all__ = ["emit_start", "recent_bars", "recomputed_metrics", "refresh_averages", "refresh_returns", "refresh_sectors",
+           "refresh_volatility", "warm_up", "write_recomputed"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlake.functions.bars import normalize_ticker
@@ -54,7 +54,11 @@ def with_prev_close(bars: DataFrame) -> DataFrame:
 
 def daily_returns(bars: DataFrame) -> DataFrame:
     """Returns mart: previous close, change, simple and log return per bar."""
-    df = with_prev_close(bars)
+    return returns_rows(with_prev_close(bars))
+
+
+def returns_rows(df: DataFrame) -> DataFrame:
+    """Returns mart rows of bars that have their previous close."""
     return df.select(
         *RETURNS_COLUMNS[:8],
         price_change("close_price", "prev_close").alias("price_change"),
@@ -73,7 +77,11 @@ def with_moving_averages(bars: DataFrame, windows: Sequence[int] = DEFAULT_WINDO
 
 def moving_averages(bars: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
     """Averages mart: moving means of close and close-to-mean ratios."""
-    df = with_moving_averages(bars, windows)
+    return averages_rows(with_moving_averages(bars, windows), windows)
+
+
+def averages_rows(df: DataFrame, windows: Sequence[int] = DEFAULT_WINDOWS) -> DataFrame:
+    """Averages mart rows of bars that have their moving means."""
     ratios = [price_to_sma("close_price", f"sma_{n}").alias(f"price_to_sma_{n}") for n in windows]
     columns = ["ticker", "trading_date", "close_price"] + [f"sma_{n}" for n in windows]
     return df.select(*columns, *ratios)
@@ -118,6 +126,27 @@ def volatility(bars: DataFrame, averages: DataFrame) -> DataFrame:
     return volatility_from_parts(with_volatility(bars), averages)
 
 
+def with_metrics(bars: DataFrame) -> DataFrame:
+    """Bars with all that the three marts of single tickers need, after one shuffle by ticker.
+
+    ``day_means`` holds the moving means of all bars of the ticker and date.
+    """
+    df = with_volatility(with_moving_averages(with_prev_close(bars)))
+    same_day = Window.partitionBy("ticker", "trading_date")
+    return df.withColumn("day_means", F.collect_list(F.struct("sma_7", "sma_30")).over(same_day))
+
+
+def volatility_rows(df: DataFrame) -> DataFrame:
+    """Volatility mart rows of bars with all metrics.
+
+    Each bar meets every bar of its ticker and date, as in a join of the
+    volatility to the averages rows, so a repeated key multiplies rows.
+    """
+    own = df.select("ticker", "trading_date", "close_price", "annualized_volatility_30d", "annualized_volatility_7d",
+                    F.inline("day_means"))
+    return own.select(*VOLATILITY_COLUMNS[:7], golden_cross("sma_7", "sma_30").alias("golden_cross_signal"))
+
+
 def sector_aggregate(joined: DataFrame) -> DataFrame:
     """Sector mart statistics of returns already joined to sectors."""
     stats = (joined.groupBy(*agg.SECTOR_GROUP)
@@ -145,6 +174,6 @@ def build_all(bars: DataFrame, sectors: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-__all__ = ["AVERAGES_COLUMNS", "build_all", "daily_returns", "moving_averages",
+__all__ = ["AVERAGES_COLUMNS", "averages_rows", "build_all", "daily_returns", "moving_averages", "returns_rows",
            "sector_aggregate", "sector_performance", "stage_bars", "volatility", "volatility_from_parts",
-           "with_moving_averages", "with_prev_close", "with_volatility"]
+           "volatility_rows", "with_metrics", "with_moving_averages", "with_prev_close", "with_volatility"]

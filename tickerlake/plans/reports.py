@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions.display import flag_label, ratio_to_percent, to_percent
 from tickerlake.operators.filters import filter_tickers, latest_date, latest_snapshot
 from tickerlake.operators.joins import join_snapshots
+from tickerlake.operators.long_series import compound_by_parts
 from tickerlake.operators.ordering import ordered_series, sort_by_metric
 from tickerlake.operators.windows import returns_order, running_compound
 
@@ -43,12 +44,12 @@ def latest_signals(returns: DataFrame, averages: DataFrame, volatility: DataFram
 def cumulative_returns(returns: DataFrame, tickers: Iterable[str] | str | None = None) -> DataFrame:
     """Compounded percent return of the chosen tickers (all when None) over their history.
 
-    The first row of each ticker is 0; a missing return counts as no move.
+    The first row of each ticker is 0; a missing return counts as no move. Very
+    long histories are spread over several tasks.
     """
     chosen = returns if tickers is None else filter_tickers(returns, tickers)
-    w = Window.partitionBy("ticker").orderBy(*returns_order(chosen))
-    return chosen.select("ticker", "trading_date",
-                         to_percent(running_compound("daily_return_pct", w)).alias("cumulative_return"))
+    return compound_by_parts(chosen, "daily_return_pct", returns_order, "compound").select(
+        "ticker", "trading_date", to_percent("compound").alias("cumulative_return"))
 
 
 def price_vs_averages(averages: DataFrame, ticker: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tickerlake.plans.marts_sql import (AVERAGES_MART_SQL, RETURNS_BASE_SQL, RET
 _LATEST = f"(SELECT max(trading_date) FROM ({RETURNS_MART_SQL}) x)"
 
 LATEST_RETURNS_SQL = f"""
-SELECT ticker, trading_date, close_price, daily_return_pct FROM ({RETURNS_MART_SQL}) r
+SELECT * FROM ({RETURNS_MART_SQL}) r
 WHERE trading_date = {_LATEST}
 """
 

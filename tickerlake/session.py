@@ -100,9 +100,11 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(x.getPath().getName() for x in fs.listStatus(hpath) if x.isDirectory())
 
 
-def read_small_file(spark: SparkSession, path: str) -> str:
-    """The text of a small file."""
+def read_small_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     fs, hpath = _locate(spark, path)
+    if not fs.exists(hpath):
+        return None
     stream = fs.open(hpath)
     try:
         return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")

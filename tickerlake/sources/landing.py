@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from tickerlake.functions.bars import nan_to_null
 from tickerlake.operators.filters import drop_missing_close, ticker_in
-from tickerlake.operators.joins import broadcast_if_small
 from tickerlake.sources.feed import flat_fields, wide_to_long
 
 SNAPSHOT = "snapshot_date"
@@ -99,7 +98,7 @@ def land_quote_panel(panel: DataFrame, root: str, tickers: Sequence[str] | None
     for r in kept.where(F.col("bars") == 0).toLocalIterator():
         warnings.warn(f"request {r[0]}: ticker {r[1]!r} returned no bars", stacklevel=2)
     ends = panel.groupBy("request_id").agg(F.max("Date").alias(SNAPSHOT))
-    bars = drop_missing_close(wide).join(broadcast_if_small(ends), "request_id")
+    bars = drop_missing_close(wide).join(ends, "request_id")
     write_snapshots(bars.select("request_id", SNAPSHOT, "ticker", "date", "open", "high", "low",
                                 "close", "adjusted_close", "volume"), root, ("request_id",))
 
@@ -116,7 +115,7 @@ def land_flat_downloads(downloads: DataFrame, requests: DataFrame, root: str) ->
     bars = drop_missing_close(downloads.select("download_id", F.col("Date").alias("date"), *flat_fields()))
     for r in requests.join(bars, "download_id", "left_anti").toLocalIterator():
         warnings.warn(f"request {r['request_id']}: ticker {r['ticker']!r} returned no bars", stacklevel=2)
-    write_snapshots(bars.join(broadcast_if_small(requests), "download_id")
+    write_snapshots(bars.join(requests, "download_id")
                     .select(*[f.name for f in QUOTE_SNAPSHOT_SCHEMA]), root, ("request_id", "ticker"))
 
 
@@ -183,7 +182,7 @@ def quote_panel_gaps(panel: DataFrame) -> DataFrame:
     calendar = panel.select(F.col("Date").alias("date")).distinct()
     spans = panel.groupBy("request_id").agg(F.min("Date").alias("lo"), F.max("Date").alias("hi"))
     days = spans.select("request_id", F.explode(F.sequence("lo", "hi")).alias("date"))
-    sessions = days.join(broadcast_if_small(calendar, 400_000), "date", "left_semi")
+    sessions = days.join(calendar, "date", "left_semi")
     expected = requested.join(sessions, "request_id")
     present = wide.where(F.col("close").isNotNull()).select("request_id", "ticker", "date")
     missing = expected.join(present, ["request_id", "ticker", "date"], "left_anti")

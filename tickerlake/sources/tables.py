@@ -2,7 +2,7 @@
 
 A table is a folder of row folders, each split by ``month_key`` (``yyyy-MM`` of
 the table's date column), and one small file, ``_live.json``, that names the
-row folders each month consists of. A change writes its new rows once, writes
+row folders each month consists of and the latest date of each folder. A change writes its new rows once, writes
 the old rows that stay in the touched months once, and then replaces that file.
 Until then readers see the old table and afterwards the new one, also when the
 writer stops half-way. Reads open only the months they ask for.
@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,27 +52,45 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/{LIVE}")
 
 
-def _live(spark: SparkSession, path: str) -> tuple[T.StructType, dict[str, list[str]]]:
-    """The table's schema, and the row folders of each month."""
-    held = json.loads(read_small_file(spark, f"{path}/{LIVE}"))
-    return T.StructType.fromJson(held["schema"]), held["months"]
+class Live(NamedTuple):
+    """A table's schema, the row folders of each month, and the latest date in each folder."""
 
+    schema: T.StructType
+    months: dict[str, list[str]]
+    latest: dict[str, str]
 
-def _publish(spark: SparkSession, path: str, schema: T.StructType, months: dict[str, list[str]]) -> None:
+
+def _live(spark: SparkSession, path: str) -> Live | None:
+    """What the table consists of, or None if it was never published."""
+    text = read_small_file(spark, f"{path}/{LIVE}")
+    if text is None:
+        return None
+    held = json.loads(text)
+    return Live(T.StructType.fromJson(held["schema"]), held["months"], held["latest"])
+
+
+def _publish(spark: SparkSession, path: str, schema: T.StructType, months: dict[str, list[str]],
+             latest: dict[str, str]) -> None:
     """The switch: from here on the table consists of ``months``."""
+    used = {folder for folders in months.values() for folder in folders}
     replace_small_file(spark, f"{path}/{LIVE}", json.dumps(
-        {"schema": schema.jsonValue(), "months": dict(sorted(months.items()))}, indent=1))
+        {"schema": schema.jsonValue(), "months": dict(sorted(months.items())),
+         "latest": {folder: day for folder, day in latest.items() if folder in used}}, indent=1))
 
 
 def unused_folders(spark: SparkSession, path: str) -> list[str]:
     """Row folders that no month of the table uses any more, or that a stopped writer left."""
-    used = {folder for folders in _live(spark, path)[1].values() for folder in folders}
+    used = {folder for folders in _live(spark, path).months.values() for folder in folders}
     return [f"{path}/{name}" for name in list_folders(spark, path) if name not in used]
 
 
 def list_months(spark: SparkSession, path: str) -> list[str]:
     """Months that hold rows, in order; no Spark job."""
-    return sorted(m for m in _live(spark, path)[1] if m != UNDATED) if table_exists(spark, path) else []
+    return _dated(_live(spark, path))
+
+
+def _dated(live: Live | None) -> list[str]:
+    return sorted(m for m in live.months if m != UNDATED) if live else []
 
 
 def months_since(spark: SparkSession, path: str, since: dt.date) -> list[str]:
@@ -88,14 +107,15 @@ def _rows_of(spark: SparkSession, path: str, schema: T.StructType, months: dict[
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """A table, whole or projected, as it stands now."""
-    df = _rows_of(spark, path, *_live(spark, path))
+    live = _live(spark, path)
+    df = _rows_of(spark, path, live.schema, live.months)
     return df.select(*columns) if columns else df
 
 
 def read_months(spark: SparkSession, path: str, months: Sequence[str]) -> DataFrame:
     """Rows of the given months; files of other months are not even listed."""
-    schema, live = _live(spark, path)
-    return _rows_of(spark, path, schema, {m: live[m] for m in set(months) & set(live)})
+    live = _live(spark, path)
+    return _rows_of(spark, path, live.schema, {m: live.months[m] for m in set(months) & set(live.months)})
 
 
 def read_since(spark: SparkSession, path: str, since: dt.date) -> DataFrame:
@@ -104,27 +124,41 @@ def read_since(spark: SparkSession, path: str, since: dt.date) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, path: str, date_col: str) -> dt.date | None:
-    """Latest date of a table, or None if it is missing or empty; reads its last month only."""
-    months = list_months(spark, path)
-    return read_months(spark, path, months[-1:]).agg(F.max(date_col)).first()[0] if months else None
+    """Latest date of a table, or None if it is missing or empty.
+
+    The live file has it, without a Spark job, unless the last month shares a
+    folder with rows that a later change took out; then that month is read.
+    """
+    live = _live(spark, path)
+    months = _dated(live)
+    if not months:
+        return None
+    days = [live.latest.get(folder, "") for folder in live.months[months[-1]]]
+    if all(day.startswith(months[-1]) for day in days):
+        return dt.date.fromisoformat(max(days))
+    return read_months(spark, path, months[-1:]).agg(F.max(date_col)).first()[0]
 
 
 # --- changes ---------------------------------------------------------------------
 
-def _write_rows(df: DataFrame, path: str, date_col: str, cluster: Sequence[str]) -> tuple[str, list[str]]:
-    """Write rows to a folder of their own that no reader sees yet; returns its name and months.
+def _write_rows(df: DataFrame, path: str, date_col: str, cluster: Sequence[str]
+                ) -> tuple[str, list[str], dict[str, str]]:
+    """Write rows to a folder of their own that no reader sees yet; returns its name, months and latest date.
 
     The rebalance gives each month few files and splits months that are too
     large for one task. Files are sorted for min/max skipping.
     """
     folder = new_folder(path, "rows")
     keys = [c for c in cluster if c in df.columns]
-    (df.withColumn(PARTITION, F.coalesce(month_key(date_col), F.lit(UNDATED)))
+    seen = Observation()
+    (df.observe(seen, F.max(F.to_date(date_col)).alias("latest")).withColumn(PARTITION, F.coalesce(month_key(date_col), F.lit(UNDATED)))
      .hint("rebalance", F.col(PARTITION)).sortWithinPartitions(PARTITION, *keys)
      .write.partitionBy(PARTITION).parquet(folder))
     prefix = f"{PARTITION}="
     months = [n[len(prefix):] for n in list_folders(df.sparkSession, folder) if n.startswith(prefix)]
-    return folder.rsplit("/", 1)[1], months
+    name = folder.rsplit("/", 1)[1]
+    dated = any(month != UNDATED for month in months)  # Spark observes nothing where it finds no rows
+    return name, months, {name: f"{seen.get['latest']}"} if dated else {}
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -133,15 +167,15 @@ def _nullable(schema: T.StructType) -> T.StructType:
 
 def write_table(df: DataFrame, path: str, date_col: str, cluster: Sequence[str] = ("ticker",)) -> None:
     """Full build: make ``df`` the whole table. It may be derived from the table itself."""
-    folder, months = _write_rows(df, path, date_col, cluster)
-    _publish(df.sparkSession, path, _nullable(df.schema), {m: [folder] for m in months})
+    folder, months, latest = _write_rows(df, path, date_col, cluster)
+    _publish(df.sparkSession, path, _nullable(df.schema), {m: [folder] for m in months}, latest)
 
 
 def create_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table if none exists; returns whether it was created."""
     if table_exists(spark, path):
         return False
-    _publish(spark, path, _nullable(schema), {})
+    _publish(spark, path, _nullable(schema), {}, {})
     return True
 
 
@@ -149,9 +183,25 @@ def append_rows(df: DataFrame, path: str, date_col: str, cluster: Sequence[str]
     """Append rows to a table; nothing is replaced."""
     spark = df.sparkSession
     create_table(spark, path, df.schema)
-    schema, live = _live(spark, path)
-    folder, months = _write_rows(df.to(schema), path, date_col, cluster)
-    _publish(spark, path, schema, live | {m: [*live.get(m, []), folder] for m in months})
+    schema, live, known = _live(spark, path)
+    folder, months, latest = _write_rows(df.to(schema), path, date_col, cluster)
+    _publish(spark, path, schema, live | {m: [*live.get(m, []), folder] for m in months}, known | latest)
+
+
+def rewrite_months(spark: SparkSession, path: str, rows: DataFrame, months: Sequence[str], date_col: str,
+                   cluster: Sequence[str] = ("ticker",)) -> None:
+    """Make ``rows`` the whole of ``months``, in one write; they may be derived from the table itself.
+
+    Rows may also open months that the table lacks. Rows of any other month are
+    refused and leave the table unchanged.
+    """
+    schema, live, known = _live(spark, path)
+    folder, written, latest = _write_rows(rows.to(schema), path, date_col, cluster)
+    if strays := set(written) & set(live) - set(months):
+        remove_own_path(spark, f"{path}/{folder}")
+        raise ValueError(f"rows of months that are not rewritten: {sorted(strays)}")
+    _publish(spark, path, schema, {m: x for m, x in live.items() if m not in months} | {m: [folder] for m in written},
+             known | latest)
 
 
 def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: Sequence[str],
@@ -165,8 +215,8 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: S
     months before anything takes effect, and may raise to refuse them.
     """
     create_table(spark, path, new_rows.schema)
-    schema, live = _live(spark, path)
-    folder, added = _write_rows(new_rows.to(schema), path, date_col, cluster)
+    schema, live, known = _live(spark, path)
+    folder, added, latest = _write_rows(new_rows.to(schema), path, date_col, cluster)
     new = _rows_of(spark, path, schema, {m: [folder] for m in added})
     if check:
         try:
@@ -177,9 +227,10 @@ def replace_where(spark: SparkSession, path: str, new_rows: DataFrame, months: S
     touched = {m: live[m] for m in {*months, *added} & set(live)}
     after = {m: folders for m, folders in live.items() if m not in touched} | {m: [folder] for m in added}
     if touched:
-        kept, left = _write_rows(keep_old(_rows_of(spark, path, schema, touched), new), path, date_col, cluster)
+        kept, left, day = _write_rows(keep_old(_rows_of(spark, path, schema, touched), new), path, date_col, cluster)
         after |= {m: [*after.get(m, []), kept] for m in left}
-    _publish(spark, path, schema, after)
+        latest |= day
+    _publish(spark, path, schema, after, known | latest)
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
