@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tickerlake.operators.quality import quality_report
 from tickerlake.plans import marts, pipeline
 from tickerlake.schemas import RAW
 from tickerlake.session import scratch_path
@@ -56,6 +57,30 @@ def test_refresh_reads_older_bars_of_halted_tickers_only(spark, sectors):
         assert got.exceptAll(built).isEmpty() and built.exceptAll(got).isEmpty(), name
 
 
+def test_checks_read_changed_months_only(spark, sectors, monkeypatch):
+    """Made-up faults, old and new: a missing close, a repeated key and a jump."""
+    rows = [(*b[:5], None, *b[6:]) if b[1].day == 9 else b for b in _bars("AAA", range(70))] + _bars("NEW", range(3)) * 2
+    wh = pipeline.Warehouse(scratch_path(spark, "checks"))
+    tables.write_table(spark.createDataFrame(rows, RAW), wh.bronze, "date")
+    pipeline.build_marts(spark, wh, sectors)
+
+    read, plain = [], tables.read_months
+    monkeypatch.setattr(tables, "read_months", lambda s, path, months: read.append(sorted(months)) or plain(s, path, months))
+
+    def same_as_one_pass() -> bool:
+        bars = marts.stage_bars(tables.read_table(spark, wh.bronze))
+        want = quality_report({"bars": bars, **pipeline.read_marts(spark, wh)}).collect()
+        return sorted(pipeline.run_checks(spark, wh).collect()) == sorted(want)
+
+    assert same_as_one_pass() and read == [["2024-01", "2024-02", "2024-03"]] * 5
+    read.clear()
+    assert same_as_one_pass() and read == []
+    tables.append_rows(spark.createDataFrame(_bars("AAA", range(70, 72), 400), RAW), wh.bronze, "date")
+    pipeline.refresh_marts(spark, wh, sectors, since=dt.date(2024, 3, 10))
+    read.clear()
+    assert same_as_one_pass() and read == [["2024-03"]] * 5
+
+
 def test_latest_date_needs_no_job(spark):
     path = scratch_path(spark, "marks")
 

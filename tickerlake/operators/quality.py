@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.functions.dates import month_key
+
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the number of rows where it is NULL, in one pass.
@@ -60,6 +62,35 @@ UNIQUE_KEYS = {
 }
 
 
+def check_names(table: str) -> list[str]:
+    """The checks of a table, in the order of the report."""
+    return ["unique", *[f"not_null:{c}" for c in NOT_NULL_COLUMNS[table]], *["return_bounds"] * (table == "returns")]
+
+
+def _failures(table: str, df: DataFrame, return_limit: float, *month: Column) -> DataFrame:
+    """Failures of each check of a table, in all or for each ``month``, in one pass."""
+    failing = {f"not_null:{c}": F.col(c).isNull() for c in NOT_NULL_COLUMNS[table]}
+    if table == "returns":
+        failing["return_bounds"] = beyond_bounds(return_limit)
+    # What fails is counted per key, beside the rows that share the key.
+    keys = df.groupBy(*UNIQUE_KEYS[table]).agg(
+        F.count("*").alias("unique"), *[F.count_if(x).alias(check) for check, x in failing.items()])
+    counts = keys.groupBy(*month).agg(F.count_if(F.col("unique") > 1).alias("unique"),
+                                      *[F.coalesce(F.sum(f"`{check}`"), F.lit(0)).alias(check) for check in failing])
+    ids = counts.columns[:len(month)]
+    return (counts.unpivot(ids, [f"`{x}`" for x in counts.columns[len(month):]], "check", "failures")
+            .select(F.lit(table).alias("table"), *ids, "check", "failures"))
+
+
+def monthly_failures(tables: Mapping[str, DataFrame], return_limit: float = 0.5) -> DataFrame:
+    """Failures per table, ``month`` and check; they add up to those of :func:`quality_report`.
+
+    Every key has a date, so no key is in two months.
+    """
+    month = F.coalesce(month_key("trading_date"), F.lit("undated")).alias("month")
+    return reduce(DataFrame.unionByName, [_failures(name, df, return_limit, month) for name, df in tables.items()])
+
+
 def quality_report(tables: Mapping[str, DataFrame], return_limit: float = 0.5) -> DataFrame:
     """All checks over the given tables, one row per check.
 
@@ -68,18 +99,5 @@ def quality_report(tables: Mapping[str, DataFrame], return_limit: float = 0.5) -
     row with ``passed = false``; it never stops the others. Columns:
     ``table``, ``check``, ``failures``, ``passed``.
     """
-    parts = []
-    for table, columns in NOT_NULL_COLUMNS.items():
-        if table not in tables:
-            continue
-        failing = {f"not_null:{c}": F.col(c).isNull() for c in columns}
-        if table == "returns":
-            failing["return_bounds"] = beyond_bounds(return_limit)
-        # One pass: what fails is counted per key, beside the rows that share the key.
-        keys = (tables[table].groupBy(*UNIQUE_KEYS[table])
-                .agg(F.count("*").alias("unique"), *[F.count_if(x).alias(check) for check, x in failing.items()]))
-        counts = keys.agg(F.count_if(F.col("unique") > 1).alias("unique"),
-                          *[F.coalesce(F.sum(f"`{check}`"), F.lit(0)).alias(check) for check in failing])
-        parts.append(counts.unpivot([], [f"`{x}`" for x in counts.columns], "check", "failures")
-                     .select(F.lit(table).alias("table"), "check", "failures"))
+    parts = [_failures(name, tables[name], return_limit) for name in NOT_NULL_COLUMNS if name in tables]
     return reduce(DataFrame.unionByName, parts).withColumn("passed", F.col("failures") == 0)

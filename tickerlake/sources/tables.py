@@ -93,6 +93,11 @@ def _dated(live: Live | None) -> list[str]:
     return sorted(m for m in live.months if m != UNDATED) if live else []
 
 
+def month_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """For each month, undated rows included, a text that changes whenever its rows do; no Spark job."""
+    return {month: " ".join(folders) for month, folders in _live(spark, path).months.items()}
+
+
 def months_since(spark: SparkSession, path: str, since: dt.date) -> list[str]:
     """The month of ``since`` and all later ones that hold rows."""
     return [m for m in list_months(spark, path) if m >= f"{since:%Y-%m}"]
