@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from tickerlake.jobs import gold, reports, silver
-from tickerlake.plans import marts_sql, reports_sql, studies_sql, upkeep_sql
+from tickerlake.plans import marts_sql, published_sql, reports_sql, studies_sql, upkeep_sql
 
 CASES = [
     (silver.stage_silver, marts_sql.SILVER_BARS_SQL),
@@ -25,6 +25,7 @@ CASES = [
     (reports.compounded_percent, reports_sql.CUMULATIVE_RETURNS_SQL),
     (reports.sector_index_paths, reports_sql.SECTOR_PATHS_SQL),
     (reports.sector_breadth_today, reports_sql.SECTOR_BREADTH_TODAY_SQL),
+    (reports.dashboard_tables, published_sql.DASHBOARD_SQL),
     (reports.drawdowns, studies_sql.WORST_DRAWDOWNS_SQL),
     (reports.signal_backtest, studies_sql.CROSS_BACKTEST_SQL),
     (reports.weekly_and_monthly_bars, studies_sql.PERIOD_BARS_SQL),
@@ -54,7 +55,7 @@ def _bag(rows):
 @pytest.fixture(scope="module")
 def duck(sf001):
     con = duckdb.connect()
-    for t in ("raw_ohlcv", "ticker_sectors", "landed_bars"):
+    for t in ("raw_ohlcv", "ticker_sectors", "landed_bars", "gold_returns", "gold_averages", "gold_volatility"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
     return con
 

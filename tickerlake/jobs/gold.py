@@ -8,7 +8,7 @@ from tickerlake.functions import display, indicators
 from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.operators import aggregates, joins, quality, windows
 from tickerlake.operators.long_series import by_parts, compound_by_parts
-from tickerlake.plans import marts
+from tickerlake.plans import marts, period_counts
 from tickerlake.sources import tables
 
 
@@ -209,6 +209,13 @@ def sector_breadths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct tickers per sector and day (2% target error)."""
+    """Approximate distinct tickers per sector and day (1% standard error)."""
     return aggregates.approx_sector_ticker_count(sector_joined_of(spark, data_dir))
 
+
+
+def sector_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickers per sector and month, quarter and year, from stored daily sketches."""
+    path = tables.layer_path(new_warehouse(spark), "gold", "sector_tickers")
+    period_counts.refresh_sketches(spark, path, sector_joined_of(spark, data_dir))
+    return period_counts.count_by_period(tables.read_table(spark, path))

@@ -7,12 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlake.jobs import read_input, silver_bars
+from tickerlake.jobs import new_warehouse, read_input, silver_bars
 from tickerlake.jobs.gold import sector_perf_of
 from tickerlake.jobs.silver import most_traded_tickers
 from tickerlake.operators import filters, joins, ordering
 from tickerlake.operators.long_series import by_parts
-from tickerlake.plans import incremental, marts, reports, studies
+from tickerlake.plans import dashboard, incremental, marts, reports, studies
 
 
 def _latest_bars(bars: DataFrame, day: dt.date | None) -> DataFrame:
@@ -118,3 +118,9 @@ def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_and_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars per week and per month."""
     return studies.period_bars(silver_bars(spark, data_dir))
+
+
+def dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All values behind the dashboard's ticker sections, from the stored marts."""
+    return dashboard.publish(spark, new_warehouse(spark), *(read_input(spark, data_dir, f"gold_{x}")
+                                                            for x in ("returns", "averages", "volatility")))
