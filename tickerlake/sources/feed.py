@@ -38,7 +38,8 @@ def _id_columns(panel: DataFrame, ids: Sequence[str]) -> list[str]:
     return [c for c in ids if c in panel.columns]
 
 
-def _fields(bar: str) -> list:
+def bar_fields(bar: str) -> list[Column]:
+    """The feed fields of a bar struct under their long names."""
     return [nan_to_null(F.col(f"{bar}.`{src}`")).alias(dst) for src, dst in FEED_FIELDS]
 
 
@@ -96,7 +97,7 @@ def wide_to_long(panel: DataFrame, tickers: Sequence[str] | None = None,
                         for t in present])
     exploded = panel.select(*keep, F.col("Date").alias("date"), F.inline(entries))
     return (exploded.where(F.col("bar").isNotNull())
-            .select(*keep, "ticker", "date", *_fields("bar")))
+            .select(*keep, "ticker", "date", *bar_fields("bar")))
 
 
 def union_feeds(frames: Sequence[DataFrame]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tickerlake.functions.bars import nan_to_null
 from tickerlake.operators.filters import drop_missing_close, ticker_in
-from tickerlake.sources.feed import flat_fields, wide_to_long
+from tickerlake.sources.feed import FEED_FIELDS, bar_fields, flat_fields, wide_to_long
 
 SNAPSHOT = "snapshot_date"
 DEFAULT_HISTORY_DAYS = 365
@@ -119,6 +119,37 @@ def land_flat_downloads(downloads: DataFrame, requests: DataFrame, root: str) ->
                     .select(*[f.name for f in QUOTE_SNAPSHOT_SCHEMA]), root, ("request_id", "ticker"))
 
 
+def read_mixed_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide downloads that each hold other tickers, from ``<folder>/snapshot_date=<date>``.
+
+    A download is JSON lines, one for each session: its ``Date``, and ``bars``
+    with the feed's six fields under each ticker, exactly as requested. Tickers
+    are read into one map column, so neither schema nor plan grows with them.
+    """
+    fields = ", ".join(f"`{name}` double" for name, _ in FEED_FIELDS)
+    return spark.read.schema(f"Date date, bars map<string, struct<{fields}>>, {SNAPSHOT} date").json(folder)
+
+
+def land_mixed_downloads(downloads: DataFrame, root: str) -> None:
+    """Lander run over many wide downloads that each asked for other tickers.
+
+    Takes what :func:`read_mixed_downloads` returns. Bars without a close are
+    dropped, and a ticker without any in its download is warned about. Each
+    download becomes one snapshot partition, and landing it again replaces that
+    only. A download without any close lands nothing: the others are landed,
+    then an error names it.
+    """
+    held = downloads.select(SNAPSHOT, F.explode("bars").alias("ticker", "bar"), F.col("Date").alias("date"))
+    bars = held.select(SNAPSHOT, "ticker", "date", *bar_fields("bar"))
+    closes = bars.groupBy(SNAPSHOT, "ticker").agg(F.count("close").alias("closes"))
+    for r in closes.where("closes = 0").toLocalIterator():
+        warnings.warn(f"download {r[SNAPSHOT]}: ticker {r['ticker']!r} returned no bars", stacklevel=2)
+    write_snapshots(drop_missing_close(bars), root)
+    empty = downloads.select(SNAPSHOT).distinct().join(closes.where("closes > 0"), SNAPSHOT, "left_anti")
+    if failed := [str(r[0]) for r in empty.orderBy(SNAPSHOT).limit(20).collect()]:
+        raise ValueError(f"downloads without any bar, among them {failed}")
+
+
 QUOTE_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField(SNAPSHOT, T.DateType()),
     T.StructField("request_id", T.LongType()),
@@ -126,6 +157,7 @@ QUOTE_SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
 ] + [T.StructField(n, T.DoubleType()) for n in
      ("open", "high", "low", "close", "adjusted_close", "volume")])
+MIXED_SNAPSHOT_SCHEMA = T.StructType([f for f in QUOTE_SNAPSHOT_SCHEMA if f.name != "request_id"])
 
 
 def _clean(landed: DataFrame) -> DataFrame:
