@@ -67,14 +67,14 @@ def _replace_returns(spark: SparkSession, bars: DataFrame, aff: DataFrame,
     first = aff.agg(F.min("_since")).collect()[0][0]
     if first is None:
         return None
-    mine = bars.join(F.broadcast(aff), "ticker")
+    mine = bars.join(aff, "ticker")
     new = mine.where(F.col("trading_date") >= F.col("_since")).drop("_since")
     before = mine.where(F.col("trading_date") < F.col("_since")).drop("_since")
     warm = incremental.last_rows(before, 1)
-    rows = marts.daily_returns(new.unionByName(warm)).join(F.broadcast(aff), "ticker") \
+    rows = marts.daily_returns(new.unionByName(warm)).join(aff, "ticker") \
         .where(F.col("trading_date") >= F.col("_since")).drop("_since")
     def keep(old: DataFrame, _new: DataFrame) -> DataFrame:
-        tagged = old.join(F.broadcast(aff), "ticker", "left")
+        tagged = old.join(aff, "ticker", "left")
         return tagged.where(F.col("_since").isNull() | (F.col("trading_date") < F.col("_since"))) \
             .drop("_since")
 
