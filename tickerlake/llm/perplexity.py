@@ -1,11 +1,11 @@
 """Quality rules: surface counts and the perplexity of an n-gram model.
 
 The model is an interpolated modified Kneser-Ney model over the bytes of all
-texts. Spark counts the n-grams. Over bytes there are at most 256**order of
-them (16.7 million trigrams), so the finished model has a fixed size limit
-whatever the corpus holds, and tasks get it as sorted arrays of keys and log
-probabilities. Documents far above or below the usual perplexity of their
-language are rejected.
+texts. Spark counts the n-grams, so the model grows with the corpus. Up to
+trigrams it has a fixed size limit and is fitted as sorted arrays; longer
+n-grams stay a table that Spark fits. To score documents, tasks get the
+frequent n-grams as sorted arrays, and the rest are joined. Documents far above
+or below the usual perplexity of their language are rejected.
 """
 
 from __future__ import annotations
@@ -16,12 +16,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlake.llm.shared import keyed, slices, stored
 
-ORDER = 3
+#: Bytes in the longest n-grams.
+ORDER = 5
+#: Bytes in the longest n-grams that are fitted in one place: there are at most 256**3.
+BASE_ORDER = 3
+#: Tasks get the n-grams that make up at least one in so many occurrences. There
+#: can't be more than this number of them, which take 16 bytes each.
+MAX_BROADCAST_GRAMS = 2_000_000
 #: Bands reach this many interquartile ranges beyond the quartiles of log perplexity.
 BAND_REACH = 3.0
 #: Interquartile range that a band has at least, so that many copies of one text don't close it.
@@ -113,12 +119,19 @@ class KneserNey:
     ``grams[m]`` and ``log_p[m]`` hold the n-grams of m + 1 bytes;
     ``contexts[m]`` and ``log_w[m]`` the contexts of m bytes and the log of the
     weight that an unseen continuation passes to the shorter context.
+    ``once[m]`` marks the n-grams that were counted once.
     """
 
     grams: list[np.ndarray]
     log_p: list[np.ndarray]
     contexts: list[np.ndarray]
     log_w: list[np.ndarray]
+    once: list[np.ndarray]
+
+    def without_once(self) -> KneserNey:
+        """The model as it rates a text whose own n-grams don't count: those found only there are unseen."""
+        return KneserNey([x[~one] for x, one in zip(self.grams, self.once)],
+                         [x[~one] for x, one in zip(self.log_p, self.once)], self.contexts, self.log_w, self.once)
 
     def score(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of the last byte of each packed n-gram, given the others."""
@@ -144,7 +157,7 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == keys
 
 
-def fit_kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) -> KneserNey:
+def fit_kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = BASE_ORDER) -> KneserNey:
     """Modified Kneser-Ney estimates from the counts of all n-grams of the highest order.
 
     Shorter n-grams count in how many different contexts they occur. Each
@@ -155,15 +168,12 @@ def fit_kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) ->
     for m in range(order - 1, 0, -1):
         keys, contexts = np.unique(tables[0][0] & ((1 << 8 * m) - 1), return_counts=True)
         tables.insert(0, (keys, contexts.astype(np.float64)))
-    model = KneserNey([], [], [], [])
+    model = KneserNey([], [], [], [], [])
     for m, (keys, number) in enumerate(tables):
         by_key = np.argsort(keys)
         keys, number = keys[by_key], number[by_key]
-        n1, n2, n3, n4 = (float((number == x).sum()) for x in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 else 0.0
-        step = [x - (x + 1) * y * more / n if n else 0.5
-                for x, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-        cut = np.clip(step, 0.05, [0.95, 1.9, 2.8])[np.minimum(number, 3).astype(int) - 1]
+        steps = _discounts(*(float((number == x).sum()) for x in (1, 2, 3, 4)))
+        cut = np.array(steps)[np.minimum(number, 3).astype(int) - 1]
         contexts, of = np.unique(keys >> 8, return_inverse=True)
         total, kept_back = np.bincount(of, number), np.bincount(of, cut)
         weight = kept_back / total
@@ -176,26 +186,77 @@ def fit_kneser_ney(grams: np.ndarray, counts: np.ndarray, order: int = ORDER) ->
         model.log_p.append(np.log((number - cut) / total[of] + weight[of] * lower))
         model.contexts.append(contexts)
         model.log_w.append(np.log(weight))
+        model.once.append(number == 1)
     return model
 
 
-def train_model(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> KneserNey:
-    """Count the n-grams of all texts and fit the model. The order is at most 3."""
-    if not 1 <= order <= 3:
-        raise ValueError("order must be 1, 2 or 3: longer n-grams have no proven size limit")
-    counted = (docs.select(F.col(text_col).alias("text")).mapInPandas(_count_grams(order), "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n"))).toPandas()
-    return fit_kneser_ney(counted["gram"].to_numpy(np.int64), counted["n"].to_numpy(np.int64), order)
+def _discounts(n1: float, n2: float, n3: float, n4: float) -> list[float]:
+    """What n-grams that occur once, twice, and more often pass on to unseen ones."""
+    y = n1 / (n1 + 2 * n2) if n1 else 0.0
+    steps = [x - (x + 1) * y * more / n if n else 0.5 for x, n, more in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    return [float(x) for x in np.clip(steps, 0.05, [0.95, 1.9, 2.8])]
+
+
+def _last_bytes(number: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * number) - 1))
+
+
+def _fit_longer(grams: DataFrame, lower: DataFrame) -> DataFrame:
+    """Estimates for n-grams one byte longer than those in ``lower``.
+
+    Columns: ``gram``, ``n``, ``p``, and ``rest_p``, the estimate for a text
+    that holds the n-gram itself: if it occurs nowhere else, it counts as unseen.
+    """
+    found = grams.agg(*[F.count(F.when(F.col("n") == x, 1)).alias(f"n{x}") for x in (1, 2, 3, 4)]).first()
+    once, twice, more = _discounts(*found)
+    # At most 256 n-grams share a context, and as many share an ending.
+    context = Window.partitionBy(F.shiftright("gram", 8))
+    cut = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(more)
+    return (grams.withColumn("cut", cut)
+            .withColumn("total", F.sum("n").over(context)).withColumn("weight", F.sum("cut").over(context) / F.col("total"))
+            .join(lower, "ending")
+            .select("gram", "n", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("weight") * F.col("lower_p")).alias("p"),
+                    (F.col("weight") * F.col("lower_rest_p")).alias("unseen_p"))
+            .select("gram", "n", "p", F.when(F.col("n") == 1, F.col("unseen_p")).otherwise(F.col("p")).alias("rest_p")))
+
+
+def train_model(spark: SparkSession, docs: DataFrame, text_col: str = "text", order: int = ORDER) -> DataFrame:
+    """One row per n-gram of all texts: ``gram`` (packed), ``n`` and ``log_p``.
+
+    ``log_p`` is the log probability of its last byte given the others, as
+    estimated for a text that holds it. ``order`` is from 4 to 7 bytes.
+    """
+    if not BASE_ORDER < order < 8:
+        raise ValueError("order must be 4 to 7: shorter n-grams say too little, longer ones don't fit a long")
+    counted = stored(spark, docs.select(F.col(text_col).alias("text")).mapInPandas(_count_grams(order), "gram long, n long")
+                     .groupBy("gram").agg(F.sum("n").alias("n")), "grams")
+    # Shorter n-grams count in how many different contexts they occur.
+    tables = {order: counted}
+    for m in range(order - 1, BASE_ORDER - 1, -1):
+        tables[m] = tables[m + 1].groupBy(_last_bytes(m).alias("gram")).agg(F.count("*").alias("n"))
+    shortest = tables[BASE_ORDER].toPandas()
+    base = fit_kneser_ney(shortest["gram"].to_numpy(np.int64), shortest["n"].to_numpy(np.int64), BASE_ORDER)
+    fitted = spark.createDataFrame(pd.DataFrame({"gram": base.grams[-1], "p": np.exp(base.log_p[-1]),
+                                                 "rest_p": np.exp(base.without_once().score(base.grams[-1]))}),
+                                   "gram long, p double, rest_p double")
+    for m in range(BASE_ORDER + 1, order + 1):
+        lower = fitted.select(F.col("gram").alias("ending"), F.col("p").alias("lower_p"),
+                              F.col("rest_p").alias("lower_rest_p"))
+        fitted = _fit_longer(tables[m].withColumn("ending", _last_bytes(m - 1)), lower)
+    return stored(spark, fitted.select("gram", "n", F.log("rest_p").alias("log_p")), "model")
 
 
 # --- documents ---------------------------------------------------------------
 
-MEASURE_SCHEMA = ("id long, lang string, n_words long, word_chars long, n_symbols long, "
-                  "n_dup_lines long, n_repeat_words long, log_perplexity double")
+MEASURE_SCHEMA = ("id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                  "n_repeat_words long, n_bytes long, log_p double, rare array<long>")
+
 
+def _measure(frequent, order: int):
+    """Counts of each text, the log probability of its frequent n-grams, and its rare ones as they are."""
 
-def _measure(model, order: int):
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table, log_p = frequent.value
         for frame in frames:
             done = 0
             for texts in slices(frame["text"]):
@@ -203,8 +264,11 @@ def _measure(model, order: int):
                                    columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"])
                 grams, sizes = text_grams(texts, order)
                 doc = np.repeat(np.arange(len(texts)), sizes)
-                sums = np.bincount(doc, model.value.score(grams), minlength=len(texts))
-                out["log_perplexity"] = -sums / np.maximum(sizes, 1)
+                at, held = _find(table, grams)
+                out["n_bytes"] = sizes
+                out["log_p"] = np.bincount(doc[held], log_p[at[held]], minlength=len(texts)).astype(float)
+                ends = np.cumsum(np.bincount(doc[~held], minlength=len(texts)))[:-1]
+                out["rare"] = pd.Series(np.split(grams[~held], ends), dtype=object)
                 rows = frame.iloc[done:done + len(texts)]
                 done += len(texts)
                 out.insert(0, "id", rows["id"].array)
@@ -214,9 +278,21 @@ def _measure(model, order: int):
     return measure
 
 
+def _log_perplexity(measured: DataFrame, model: DataFrame) -> DataFrame:
+    """Measured rows with their log perplexity, once the rare n-grams are looked up in the model.
+
+    No rare n-gram has a large share of all occurrences, so the join has no hot key.
+    """
+    rare = (measured.select("row", F.explode("rare").alias("gram")).join(model.select("gram", F.col("log_p").alias("rare_p")), "gram")
+            .groupBy("row").agg(F.sum("rare_p").alias("rare_p")))
+    log_p = F.col("log_p") + F.coalesce("rare_p", F.lit(0.0))
+    return (measured.drop("rare").join(rare, "row", "left")
+            .withColumn("log_perplexity", -log_p / F.greatest("n_bytes", F.lit(1))))
+
+
 def rate_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    lang_col: str = "lang", order: int = ORDER, band_reach: float = BAND_REACH,
-                   least_spread: float = LEAST_SPREAD) -> DataFrame:
+                   least_spread: float = LEAST_SPREAD, max_broadcast: int = MAX_BROADCAST_GRAMS) -> DataFrame:
     """One row per document with its counts, perplexity and verdict.
 
     A document fails the base rules with under 50 words, or with over half of
@@ -229,12 +305,17 @@ def rate_documents(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``kept``,
     ``perplexity``.
     """
-    model = spark.sparkContext.broadcast(train_model(docs, text_col, order))
-    measured = stored(spark, docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
-                                         F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
-                      .mapInPandas(_measure(model, order), MEASURE_SCHEMA)
+    model = train_model(spark, docs, text_col, order)
+    occurrences = model.agg(F.sum("n")).first()[0] or 0
+    frequent = model.where(F.col("n") * max_broadcast >= occurrences).select("gram", "log_p").toPandas().sort_values("gram")
+    arrays = spark.sparkContext.broadcast((frequent["gram"].to_numpy(np.int64), frequent["log_p"].to_numpy(np.float64)))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        F.coalesce(F.col(lang_col), F.lit("")).alias("lang"))
+    measured = stored(spark, texts.mapInPandas(_measure(arrays, order), MEASURE_SCHEMA)
+                      .withColumn("row", F.monotonically_increasing_id())
                       .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
                           100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))), "measured")
+    measured = stored(spark, _log_perplexity(measured, model), "perplexity")
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
     bands = (measured.where("not base_failed").groupBy("lang").agg(quartiles.alias("q"))
              .withColumn("reach", band_reach * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(least_spread)))
