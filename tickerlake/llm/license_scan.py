@@ -4,9 +4,10 @@ All pairs of neighbouring words of all documents are joined by hash to the
 word pairs of the templates. A hit at document word i and template word j lies
 on diagonal i - j. Where a template stands in a document, its hits share a
 diagonal; a word inserted or left out moves the rest to a neighbouring one, so
-neighbouring diagonals are merged. A span is verified by the share of the
-template's word pairs that it holds; neither a place in the template nor one in
-the document counts twice.
+neighbouring diagonals are merged, up to a width that grows with the template:
+so a notice's words in another order don't pass for the notice. A span is
+verified by the share of the template's word pairs that it holds; neither a
+place in the template nor one in the document counts twice.
 
 Everything runs in DataFrame operations. Only the templates are broadcast.
 """
@@ -87,9 +88,16 @@ def scan_licenses(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id",
 
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
+    # A run of neighbouring diagonals is cut into overlapping strips, each two steps wide.
+    run = Window.partitionBy("row", "template", "run")
+    step = F.greatest(F.lit(1), F.floor(F.col("pairs") / 4))
+    strip = F.floor((F.col("diagonal") - F.min("diagonal").over(run)) / step)
     spans = (diagonals.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("apart").over(along))
-             .groupBy(*document, "template", "label", "exact", "least", "pairs", "span")
+             .withColumn("run", F.sum("apart").over(along))
+             .withColumn("strip", strip)
+             .withColumn("strip", F.explode(F.when(F.col("strip") > 0, F.array(F.col("strip") - 1, "strip"))
+                                            .otherwise(F.array("strip"))))
+             .groupBy(*document, "template", "label", "exact", "least", "pairs", "run", "strip")
              .agg(F.least(different(F.col("places")), different(F.transform("places", lambda x: x + F.col("diagonal"))))
                   .alias("votes"), F.min("diagonal").alias("start"))
              .withColumn("share", F.when(F.col("votes") > 0, F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))))
