@@ -46,6 +46,59 @@ def test_stream_of_split_late_snapshots_equals_the_loader(spark):
     assert _rows(bronze.read_bronze(spark, streamed)) == expected
 
 
+def _replaced_one_by_one(spark, landed, snapshots):
+    path = scratch_path(spark, "one-by-one")
+    bronze.create_bronze(spark, path)
+    for snap in sorted(snapshots):
+        bronze.replace_date_range(spark, path, landed.where(F.col("snapshot_date") == F.lit(snap)),
+                                  *bronze.snapshot_range(snap))
+    return _rows(bronze.read_bronze(spark, path))
+
+
+def test_stopped_loader_leaves_whole_snapshots_and_can_rerun(spark, monkeypatch):
+    landed, path = _landed(spark), scratch_path(spark, "bronze")
+    order, publish = sorted(SNAPSHOTS), tables._publish
+    bronze.create_bronze(spark, path)
+    switches = []
+
+    def stop(*args):
+        if len(switches) == 3:
+            raise InterruptedError
+        switches.append(1)
+        publish(*args)
+
+    monkeypatch.setattr(tables, "_publish", stop)
+    with pytest.raises(InterruptedError):
+        bronze.load_bronze_range(spark, path, landed)
+    monkeypatch.setattr(tables, "_publish", publish)
+    assert _rows(bronze.read_bronze(spark, path)) == _replaced_one_by_one(spark, landed, order[:3])
+    january = tables.read_months(spark, path, ["2024-01"])
+    assert {f"{r.date:%Y-%m}" for r in january.collect()} == {"2024-01"}
+    assert bronze.load_bronze_range(spark, path, landed) == order
+    whole = scratch_path(spark, "whole")
+    bronze.load_bronze_range_net(spark, whole, landed)
+    assert _rows(bronze.read_bronze(spark, path)) == _rows(bronze.read_bronze(spark, whole))
+
+
+def test_loader_needs_no_more_jobs_for_more_snapshots(spark):
+    landed = _landed(spark).localCheckpoint()
+
+    def jobs(snapshots):
+        spark.sparkContext.setJobGroup(f"load-{len(snapshots)}", "load")
+        bronze.load_bronze_range(spark, scratch_path(spark, "bronze"), landed, snapshots)
+        spark.sparkContext.setJobGroup("rest", "rest")
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{len(snapshots)}"))
+
+    assert jobs(SNAPSHOTS) <= jobs(SNAPSHOTS[:2]) + 1
+
+
+def test_loader_applies_the_snapshots_before_a_refused_one(spark):
+    landed, path = _landed(spark), scratch_path(spark, "bronze")
+    with pytest.raises(tables.BatchRangeError, match="empty"):
+        bronze.load_bronze_range(spark, path, landed, [SNAPSHOTS[2], dt.date(2023, 1, 1), SNAPSHOTS[0]])
+    assert _rows(bronze.read_bronze(spark, path)) == _replaced_one_by_one(spark, landed, [SNAPSHOTS[2]])
+
+
 def test_net_load_refuses_snapshots_with_stray_rows(spark):
     landed, path = _landed(spark), scratch_path(spark, "net")
     stray = landed.limit(1).withColumn("date", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz")).withColumn(
