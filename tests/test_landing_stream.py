@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,20 @@ def test_loader_applies_the_snapshots_before_a_refused_one(spark):
     assert _rows(bronze.read_bronze(spark, path)) == _replaced_one_by_one(spark, landed, [SNAPSHOTS[2]])
 
 
+def test_a_batch_reads_its_own_snapshots_only(spark):
+    landed, root, path = _landed(spark), scratch_path(spark, "landing"), scratch_path(spark, "bronze")
+    batch = landed.where(F.col("snapshot_date") == F.lit(SNAPSHOTS[1]))
+    batch.write.partitionBy("snapshot_date").parquet(root)
+    other = Path(root, f"snapshot_date={SNAPSHOTS[0]}")
+    other.mkdir()
+    (other / "part-0.parquet").write_text("made up for the test: a file that no reader can open")
+    bronze.create_bronze(spark, path)
+    bronze_stream.apply_snapshot_batch(spark, root, path, batch, bronze_stream.landed_dates(spark, root))
+    start = bronze.snapshot_range(SNAPSHOTS[0])[0]
+    expected = [r for r in _replaced_one_by_one(spark, landed, [SNAPSHOTS[1]]) if r[1] < start]
+    assert _rows(bronze.read_bronze(spark, path)) == expected != []
+
+
 def test_net_load_refuses_snapshots_with_stray_rows(spark):
     landed, path = _landed(spark), scratch_path(spark, "net")
     stray = landed.limit(1).withColumn("date", F.lit(dt.datetime(2020, 1, 1)).cast("timestamp_ntz")).withColumn(
