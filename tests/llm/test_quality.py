@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from tickerlake.llm import language_profiles, license_scan, perplexity, quality_ranking
 
 
@@ -170,3 +172,14 @@ def test_license_scan(spark, odd_docs, no_docs):
                    5: (1, 0, None, None, "", ""), 6: (0, 0, None, None, "", "")}
     assert license_scan.scan_licenses(spark, odd_docs).count() == 8
     assert license_scan.scan_licenses(spark, no_docs).count() == 0
+
+
+def test_ranking_learns_from_every_labelled_text(spark):
+    """The threshold leaves out as many labelled texts as are bad, so a part of them would miss it."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{rng.getrandbits(rng.randint(8, 60)):x}" for _ in range(rng.randint(5, 40))) + "!" * (i % 3 == 0),
+             int(i % 3 > 0)) for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    got = quality_ranking.rate_quality(docs.drop("quality"), docs.drop("text")).join(docs, "doc_id").where("not held_out")
+    bad, left_out = got.agg(F.count_if(F.col("quality") == 0), F.count_if(F.col("predicted") == 0)).first()
+    assert abs(bad - left_out) <= 2 and bad > 7000

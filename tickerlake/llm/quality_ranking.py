@@ -2,7 +2,9 @@
 
 A Bradley-Terry model gives every document a worth, so that of two documents
 the one with the higher worth is likelier to be the good one. It is learned by
-logistic loss on the feature differences of good and bad labelled documents.
+logistic loss on the feature differences of every good with every bad labelled
+document. As the loss of a pair depends on its two worths alone, documents are
+summed up by narrow bins of worth, and bins are paired instead of documents.
 The decision threshold is the quantile of the worths that leaves out as large
 a share as the bad ones have among the labels.
 """
@@ -10,7 +12,7 @@ a share as the bad ones have among the labels.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import eq
 
 import numpy as np
@@ -18,10 +20,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents that the model is fitted on, at most.
-MAX_LABELLED = 20_000
-#: Preference pairs drawn from them.
-PAIRS = 200_000
+from tickerlake.llm.shared import stored
+
+#: Bins of worth; a pair of documents counts with the mean worths of their bins.
+BINS = 1024
 #: Weight of the penalty on large coefficients.
 PENALTY = 1e-3
 #: The score of a document right at the quantile threshold.
@@ -56,6 +58,9 @@ def text_features(text: str | None) -> list[float]:
 
 
 N_FEATURES = len(text_features(""))
+FEATURES = [f"f{n}" for n in range(N_FEATURES)]
+#: Pairs of features whose products are summed up.
+ROWS, COLUMNS = np.triu_indices(N_FEATURES)
 
 
 @dataclass
@@ -67,8 +72,11 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
+    def standard(self, features: np.ndarray) -> np.ndarray:
+        return np.clip((features - self.mean) / self.scale, -8, 8)
+
     def worth(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.mean) / self.scale, -8, 8) @ self.weights
+        return self.standard(features) @ self.weights
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1, rising with the worth; ``THRESHOLD_SCORE`` at the threshold."""
@@ -77,60 +85,112 @@ class Ranking:
         return odds / (odds + np.exp(-margin))
 
 
-def fit_ranking(features: np.ndarray, good: np.ndarray, pairs: int = PAIRS, seed: int = 7) -> Ranking:
-    """Fit the worths by Newton steps on the logistic loss over preference pairs.
+def _sums_by_worth(rows: DataFrame, ranking: Ranking, low: float, high: float) -> pd.DataFrame:
+    """Documents with a worth from ``low`` to ``high``, summed up by label and bin of worth.
+
+    Columns: ``good``, ``bin``, the least and greatest worth, the sums of ones, worths,
+    features and products of features. At most two rows for each bin come back.
+    """
+    sums = ["n", "worth", *FEATURES, *[f"p{n}" for n in range(len(ROWS))]]
 
-    Without both kinds of labels there is no preference: all worths are zero
-    and every document scores above the threshold.
+    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            x = ranking.standard(frame[FEATURES].to_numpy())
+            worth = x @ ranking.weights
+            inside = (worth >= low) & (worth <= high)
+            x, worth = x[inside], worth[inside]
+            part = pd.DataFrame(np.column_stack([np.ones(len(x)), worth, x, x[:, ROWS] * x[:, COLUMNS]]), columns=sums)
+            part.insert(0, "good", frame["good"].to_numpy()[inside])
+            part.insert(1, "bin", np.minimum((worth - low) / max(high - low, 1e-300) * BINS, BINS - 1).astype(int))
+            part.insert(2, "least", worth)
+            part.insert(3, "greatest", worth)
+            yield part.groupby(["good", "bin"], as_index=False).agg(
+                {"least": "min", "greatest": "max"} | dict.fromkeys(sums, "sum"))
+
+    schema = "good boolean, bin long, least double, greatest double, " + ", ".join(f"{x} double" for x in sums)
+    return (rows.mapInPandas(add_up, schema).groupBy("good", "bin")
+            .agg(F.min("least").alias("least"), F.max("greatest").alias("greatest"), *[F.sum(x).alias(x) for x in sums])
+            .toPandas().sort_values(["bin", "good"]))
+
+
+def _newton_step(sums: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The step that lowers the mean loss over all pairs of a good and a bad document."""
+    good, bad = sums[sums["good"]], sums[~sums["good"]]
+    n_good, n_bad = good["n"].to_numpy(), bad["n"].to_numpy()
+    x_good, x_bad = good[FEATURES].to_numpy(), bad[FEATURES].to_numpy()
+    gap = (good["worth"].to_numpy() / n_good)[:, None] - (bad["worth"].to_numpy() / n_bad)
+    lost = 1 / (1 + np.exp(np.clip(gap, -500, 500)))
+    pairs = n_good.sum() * n_bad.sum()
+    slope = ((n_good @ lost) @ x_bad - (lost @ n_bad) @ x_good) / pairs + PENALTY * weights
+    curve = lost * (1 - lost)
+    products = [f"p{n}" for n in range(len(ROWS))]
+    half = np.zeros((N_FEATURES, N_FEATURES))
+    half[ROWS, COLUMNS] = (curve @ n_bad) @ good[products].to_numpy() + (n_good @ curve) @ bad[products].to_numpy()
+    cross = x_good.T @ curve @ x_bad
+    bend = (half + np.triu(half, 1).T - cross - cross.T) / pairs + PENALTY * np.eye(N_FEATURES)
+    step = np.linalg.solve(bend, slope)
+    return step * min(1.0, 2.0 / (np.linalg.norm(step) + 1e-12))
+
+
+def _worth_at(rows: DataFrame, ranking: Ranking, below: int, reach: float) -> float:
+    """The worth that ``below`` documents are under: halfway between the two beside it."""
+    low, high = -reach, reach
+    while True:
+        bins = _sums_by_worth(rows, ranking, low, high).groupby("bin").agg({"n": "sum", "least": "min", "greatest": "max"})
+        upto = bins["n"].cumsum().to_numpy()
+        at = int(np.searchsorted(upto, below))
+        if upto[at] == below:
+            return float(bins["greatest"].iloc[at] + bins["least"].iloc[at + 1]) / 2
+        below -= int(upto[at] - bins["n"].iloc[at])
+        inner = float(bins["least"].iloc[at]), float(bins["greatest"].iloc[at])
+        if inner[0] == inner[1] or inner == (low, high) and len(bins) == 1:
+            return inner[0]
+        low, high = inner
+
+
+def fit_ranking(rows: DataFrame) -> Ranking:
+    """Fit the worths by Newton steps on the logistic loss over all preference pairs.
+
+    ``rows`` have the columns ``good`` and ``FEATURES`` and are read once a step. Without both kinds
+    of labels there is no preference: all worths are zero and every document
+    scores above the threshold.
     """
-    good = np.asarray(good, bool)
-    width = features.shape[1]
-    if good.all() or not good.any():
-        return Ranking(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0)
+    found = rows.agg(F.count_if("good"), F.count_if(~F.col("good")), *[F.avg(x) for x in FEATURES],
+                     *[F.stddev_pop(x) for x in FEATURES]).first()
+    weights = np.zeros(N_FEATURES)
+    if not found[0] or not found[1]:
+        return Ranking(weights, np.ones(N_FEATURES), weights, -1.0)
+    mean, scale = np.array(found[2:], float).reshape(2, -1)
     scale[scale < 1e-9] = 1.0
-    x = np.clip((features - mean) / scale, -8, 8)
-    rng = np.random.default_rng(seed)
-    gap = x[rng.choice(np.flatnonzero(good), pairs)] - x[rng.choice(np.flatnonzero(~good), pairs)]
-    weights = np.zeros(width)
+    ranking = Ranking(mean, scale, weights, 0.0)
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(gap @ weights, -500, 500)))
-        slope = -(gap.T @ lost) / pairs + PENALTY * weights
-        bend = (gap.T * (lost * (1 - lost))) @ gap / pairs + PENALTY * np.eye(width)
-        step = np.linalg.solve(bend, slope)
-        step *= min(1.0, 2.0 / (np.linalg.norm(step) + 1e-12))
-        weights -= step
-        if np.linalg.norm(step) < 1e-6:
+        reach = 8 * np.abs(ranking.weights).sum() + 1e-9
+        step = _newton_step(_sums_by_worth(rows, ranking, -reach, reach), ranking.weights)
+        ranking = replace(ranking, weights=ranking.weights - step)
+        if np.linalg.norm(step) < 1e-3:
             break
-    worths = np.sort(x @ weights)
-    cut = int((~good).sum())
-    return Ranking(mean, scale, weights, float(worths[cut - 1:cut + 1].mean()))
+    reach = 8 * np.abs(ranking.weights).sum() + 1e-9
+    return replace(ranking, threshold=_worth_at(rows, ranking, found[1], reach))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id",
-                  text_col: str = "text", label_col: str = "quality",
-                  max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Learn from the labelled documents whose id is ``usable``.
+                  text_col: str = "text", label_col: str = "quality") -> Ranking:
+    """Learn from all labelled documents whose id is ``usable``.
 
-    Of more than ``max_labelled``, those with the lowest hash of their id are
-    taken. Rows with a null id or label are not.
+    Rows with a null id or label are not learned from.
     """
     chosen = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull() & usable)
-              .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .groupBy(F.col(id_col).alias("id")).agg((F.max(label_col) == 1).alias("good")))
+    texts = docs.where(F.col(id_col).isNotNull() & usable).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "label": frame["label"],
-                                "features": [text_features(x) for x in frame["text"]]})
-
-    # At most max_labelled rows of two numbers are broadcast.
-    sample = (texts.join(F.broadcast(chosen), "id")
-              .mapInPandas(features, "id long, label int, features array<double>").toPandas()
-              .sort_values("id", kind="stable"))
-    rows = np.array(sample["features"].tolist(), np.float64).reshape(-1, N_FEATURES)
-    return fit_ranking(rows, sample["label"].to_numpy() == 1)
+            rows = np.array([text_features(x) for x in frame["text"]], np.float64).reshape(-1, N_FEATURES)
+            yield pd.DataFrame(rows, columns=FEATURES).assign(id=frame["id"].to_numpy())
+
+    # The join moves numbers, not texts.
+    measured = texts.mapInPandas(features, "id long, " + ", ".join(f"{x} double" for x in FEATURES))
+    return fit_ranking(stored(docs.sparkSession, measured.join(chosen, "id").drop("id"), "quality-features"))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking, text_col: str = "text") -> Column:
