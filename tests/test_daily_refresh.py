@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerlake.operators.quality import quality_report
 from tickerlake.plans import marts, pipeline
@@ -57,6 +58,35 @@ def test_refresh_reads_older_bars_of_halted_tickers_only(spark, sectors):
         assert got.exceptAll(built).isEmpty() and built.exceptAll(got).isEmpty(), name
 
 
+def test_history_is_read_once_for_halted_tickers(spark, sectors, monkeypatch):
+    """HALT resumes, so each refresh needs its old bars; only a change among them has them read again."""
+    days = _bars("AAA", range(300)) + _bars("HALT", range(90), 50)
+    wh = pipeline.Warehouse(scratch_path(spark, "halted"))
+    tables.write_table(spark.createDataFrame(days, RAW), wh.bronze, "date")
+    pipeline.build_marts(spark, wh, sectors)
+    read, plain = [], tables._rows_of
+
+    def rows_of(spark, path, schema, months):
+        if path == wh.bronze:
+            read.append(min(months, default=""))
+        return plain(spark, path, schema, months)
+
+    monkeypatch.setattr(tables, "_rows_of", rows_of)
+    corrected = _bars("HALT", range(80, 81), 70)
+    for number, new in enumerate([_bars("AAA", range(300, 301)) + _bars("HALT", range(300, 301), 60),
+                                  _bars("AAA", range(301, 302)), corrected + _bars("HALT", range(302, 303), 60)]):
+        days += new
+        tables.append_rows(spark.createDataFrame(new, RAW), wh.bronze, "date")
+        read.clear()
+        pipeline.refresh_marts(spark, wh, sectors, since=FIRST + dt.timedelta(days=270))
+        assert (min(x for x in read if x) == "2024-01") == (number != 1)
+    want = marts.build_all(marts.stage_bars(spark.createDataFrame(days, RAW)), sectors)
+    recent = F.col("trading_date") >= F.lit(FIRST + dt.timedelta(days=270))
+    for name, got in pipeline.read_marts(spark, wh).items():
+        got, built = got.where(recent), want[name].where(recent).select(got.columns)
+        assert got.exceptAll(built).isEmpty() and built.exceptAll(got).isEmpty(), name
+
+
 def test_checks_read_changed_months_only(spark, sectors, monkeypatch):
     """Made-up faults, old and new: a missing close, a repeated key and a jump."""
     rows = [(*b[:5], None, *b[6:]) if b[1].day == 9 else b for b in _bars("AAA", range(70))] + _bars("NEW", range(3)) * 2
