@@ -7,7 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import sentencepiece
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tickerlake.llm import packing, piece_transducer
 
@@ -41,6 +41,31 @@ def test_bin_completion_finds_the_fewest_bins():
     assert better
 
 
+def test_texts_put_together_from_words_have_the_ids_of_the_library(tokenizers):
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as f:
+        usual = f.read()
+    # Here signs and capitals belong to the word, so no stem may be shared.
+    joining = Tokenizer(models.BPE({"a": 0, "A": 1, ".": 2, "a.": 3, "A.": 4}, [("a", "."), ("A", ".")]))
+    joining.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    rng = random.Random(5)
+    # Made-up texts with what is easily split or composed in another way.
+    parts = ["a", "A", "the", "ing", " ", "  ", "\n", "é", "H", "\u0331", "\u0301", "日本", "==", "'s", "'", "10", "²", "\x01", ".",
+             ",", "!", "…", "<|endoftext|>", "<|", "|>", "_", "\x00", "\x1c", "\xa0", "ß", "Σ", "İ", "\u0338"]
+    texts = ["", *("".join(rng.choice(parts) for _ in range(rng.randint(0, 9))) for _ in range(5000))]
+    for definition in (usual, joining.to_str()):
+        library = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+        assert packing.encode_slice(definition, texts) == [np.array(x.ids, "<u4").tobytes() for x in library]
+
+
+def test_words_share_their_stem(tokenizers, monkeypatch):
+    encode, seen = packing._encode_words, []
+    monkeypatch.setattr(packing, "_encode_words", lambda tokenizer, mark, words: seen.extend(words) or encode(tokenizer, mark, words))
+    monkeypatch.setattr(packing, "_loaded", {})
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as f:
+        packing.encode_slice(f.read(), ["stem stem, Stem. STEM!", "stem... (stem"])
+    assert sorted(seen) == [b"", b"!", b"(stem", b",", b".", b"...", b"stem"]
+
+
 def test_documents_are_packed_whole(spark, odd_docs, no_docs, tokenizers):
     path = os.path.join(tokenizers, "word_bpe_49k.json")
     rows = packing.pack_documents(spark, odd_docs, path, capacity=64).toPandas()

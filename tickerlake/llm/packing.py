@@ -11,18 +11,26 @@ first packing to beat.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import TYPE_CHECKING, NamedTuple
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.llm.shared import slices
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Documents packed together. Each group wastes at most about one sequence.
 GROUP_DOCS = 8192
 #: Steps that bin completion may take in a group beyond its best-fit packing.
@@ -31,6 +39,9 @@ MAX_STEPS = 200_000
 MAX_FILLING = 100
 #: Distinct words whose ids a Python worker remembers.
 WORD_CACHE = 500_000
+#: Words that the tokenizer gets in one text, and the character that stands between them.
+RUN_WORDS = 100
+MARK = "\x01"
 
 PIECE_SCHEMA = "id long, piece int, start long, length long, ids_crc32 long"
 
@@ -181,37 +192,117 @@ def place(lengths: list[int], capacity: int, max_steps: int = MAX_STEPS) -> tupl
 
 # --- tokens ------------------------------------------------------------------
 
-_loaded: dict[int, tuple] = {}
+class _Encoder(NamedTuple):
+    """A tokenizer and what is known of it.
+
+    ``letters`` encodes words of a-z alike without its slow search for word limits, if there
+    is such a way. ``signs`` are always taken apart from a letter or digit before them.
+    ``known`` holds the ids of words.
+    """
+
+    tokenizer: Tokenizer
+    letters: Tokenizer | None
+    signs: bytes
+    known: dict[bytes, bytes]
+
+
+_loaded: dict[int, _Encoder] = {}
+
+
+def _letters_only(tokenizer: Tokenizer, added: str) -> Tokenizer | None:
+    """The bare model, if the tokenizer does no more to letters than lower-case them."""
+    pairs = "".join(a + b for a in string.ascii_lowercase for b in string.ascii_lowercase)
+    normalizer, limits = tokenizer.normalizer, tokenizer.pre_tokenizer
+    if (any(x.isalpha() for x in added.split()) or not normalizer or not limits
+            or normalizer.normalize_str(pairs + pairs.upper()) != 2 * pairs
+            or [x for x, _ in limits.pre_tokenize_str(pairs)] != [pairs]):
+        return None
+    from tokenizers import Tokenizer, pre_tokenizers
 
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    return bare
 
-def _tokenizer(definition: str):
-    """The tokenizer and its word cache, kept for the life of the worker."""
+
+def _signs_apart(tokenizer: Tokenizer, added: str) -> bytes:
+    """Signs that never join what is before them, without those of added tokens, which may end a word."""
+    limits = tokenizer.pre_tokenizer
+    return "".join(sign for sign in string.punctuation if limits and sign not in added and all(
+        len(limits.pre_tokenize_str(x + sign)) == 2 for x in string.ascii_letters + string.digits)).encode()
+
+
+def _encoder(definition: str) -> _Encoder:
+    """The tokenizer with its word cache, kept for the life of the worker."""
     key = hash(definition)
     if key not in _loaded:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs as many workers as there are cores
         _loaded.clear()
-        _loaded[key] = (Tokenizer.from_str(definition), {})
+        tokenizer = Tokenizer.from_str(definition)
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        _loaded[key] = _Encoder(tokenizer, _letters_only(tokenizer, added), _signs_apart(tokenizer, added), {})
     return _loaded[key]
 
 
+def _encode_words(tokenizer: Tokenizer, mark: str, words: list[bytes]) -> Iterator[bytes]:
+    """Token ids of each word.
+
+    One call for a run of words costs half as much as a call for each, so runs are
+    joined by a mark and cut again at its id. A run in which the mark doesn't come
+    out exactly once between words, say because a word holds it, is encoded word by word.
+    """
+    mark_ids = tokenizer.encode(mark, add_special_tokens=False).ids
+    runs = [[w.decode() for w in words[at:at + RUN_WORDS]] for at in range(0, len(words), RUN_WORDS)]
+    joined = tokenizer.encode_batch_fast([f" {mark} ".join(run) for run in runs], add_special_tokens=False)
+    for run, encoded in zip(runs, joined):
+        ids = np.array(encoded.ids, "<u4")
+        ends = np.flatnonzero(ids == mark_ids[0]) if len(mark_ids) == 1 else None
+        if ends is not None and len(ends) == len(run) - 1:
+            data, start = ids.tobytes(), 0
+            for end in [*(4 * ends).tolist(), len(data)]:
+                yield data[start:end]
+                start = end + 4
+        else:
+            for alone in tokenizer.encode_batch_fast(run, add_special_tokens=False):
+                yield np.array(alone.ids, "<u4").tobytes()
+
+
 def encode_slice(definition: str, texts: list[str]) -> list[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers.
 
     The tokenizer drops white space and never joins what it separates, so each
-    distinct word is encoded once and texts are put together from words.
+    distinct word is encoded once and texts are put together from words. Words that
+    differ only in the signs at their end, or in case where that is ignored, share their stem.
     """
-    tokenizer, known = _tokenizer(definition)
-    words = [text.encode().split() for text in texts]
-    new = list(set().union(*words).difference(known))
+    tokenizer, letters, signs, known = _encoder(definition)
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+    coded = words.flatten().cast(pa.large_binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    new = [word for word in distinct if word not in known]
     if len(known) + len(new) > WORD_CACHE:
         known.clear()
-        new = list(set().union(*words))
-    for encoded, word in zip(tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                         add_special_tokens=False), new):
-        known[word] = array("I", encoded.ids).tobytes()
-    return [b"".join(map(known.__getitem__, x)) for x in words]
+        new = distinct
+    stems = []
+    for word in new:
+        stem = word.rstrip(signs) if signs else word
+        stems.append(stem if stem[-1:].isalnum() else word)
+    ends = [word[len(stem):] for word, stem in zip(new, stems)]
+    if letters:
+        stems = [stem.lower() if stem.isalpha() else stem for stem in stems]
+    parts = {*stems, *ends}.difference(known)
+    plain = [x for x in parts if x.isalpha()] if letters else []
+    if plain:
+        known.update(zip(plain, _encode_words(letters, "!", plain)))
+    rest = list(parts.difference(plain))
+    known.update(zip(rest, _encode_words(tokenizer, MARK, rest)))
+    for word, stem, end in zip(new, stems, ends):
+        known[word] = known[stem] + known[end]
+    ids = pa.array([known[word] for word in distinct], pa.large_binary()).take(coded.indices)
+    _, starts, data = ids.buffers()  # the ids of all words in a row, and where each word starts
+    limits = np.frombuffer(starts, "<i8")[words.offsets.to_numpy()].tolist()
+    data = data.to_pybytes() if data else b""
+    return [data[start:end] for start, end in zip(limits, limits[1:])]
 
 
 def _pieces(definition: str, capacity: int, end_id: int):
